@@ -1,0 +1,13 @@
+import pytest
+
+from playlake import jobs
+from playlake.reference_sql import reference_sql
+from tests.compare import assert_same
+
+
+@pytest.mark.parametrize("name", ["app_details", "price_history", "player_count_history"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_refined_matches_reference_sql(spark, data_dir, name, scale):
+    folder = f"{data_dir}/{scale}"
+    n = assert_same(getattr(jobs, name)(spark, folder), reference_sql(name), folder)
+    assert n > 0
