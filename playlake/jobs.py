@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.lake import Lake
-from playlake.plans import refined
+from playlake import schemas
+from playlake.lake import Lake, work_folder
+from playlake.plans import fetch, profiles, quality, refined
 
 
 def app_details(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +34,185 @@ def player_count_history(spark: SparkSession, root: str) -> DataFrame:
     """Refined player-count history of the latest loads of both archives."""
     lake = Lake(root)
     return refined.player_count_history(lake.read(spark, "player_counts"), lake.read(spark, "store_responses"))
+
+
+# Column-cleaning jobs over whole tables.
+
+
+def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct date text of the lake with its parsed timestamp."""
+    lake = Lake(root)
+    return profiles.normalize_dates(
+        lake.read(spark, "store_responses"), lake.read(spark, "price_points"), lake.read(spark, "player_counts")
+    )
+
+
+def date_shape_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Date values per column and shape, with how many fail to parse."""
+    lake = Lake(root)
+    return profiles.date_shape_profile(
+        lake.read(spark, "store_responses"), lake.read(spark, "price_points"), lake.read(spark, "player_counts")
+    )
+
+
+def owner_range_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Owner-range texts split into lower and upper owner counts."""
+    return profiles.owner_range_bounds(Lake(root).read(spark, "stats_responses"))
+
+
+def prices_to_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct store prices converted to US dollars."""
+    lake = Lake(root)
+    return profiles.prices_to_usd(lake.read(spark, "store_responses"), lake.read(spark, "currency_rates"))
+
+
+def lenient_int_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct required-age texts read leniently as integers."""
+    return profiles.lenient_int_cast(Lake(root).read(spark, "store_responses"))
+
+
+def extract_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Category and genre descriptions of every valid store answer."""
+    return profiles.extract_descriptions(Lake(root).read(spark, "store_responses"))
+
+
+# Data-quality reports.
+
+
+def record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and emptiness of every raw, landing and reference table."""
+    lake = Lake(root)
+    names = [
+        "app_listing", "store_responses", "stats_responses", "price_points", "player_counts",
+        "archive_apps", "landing_files", "fetch_log", "currency_rates",
+    ]
+    return quality.record_counts({n: lake.read(spark, n) for n in names})
+
+
+def duplicate_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Surplus rows per id column, per load and per table."""
+    lake = Lake(root)
+    return quality.duplicate_key_counts(
+        {
+            "app_listing": (lake.read(spark, "app_listing"), "appid"),
+            "store_responses": (lake.read(spark, "store_responses"), "app_key"),
+            "stats_responses": (lake.read(spark, "stats_responses"), "appid"),
+            "archive_apps": (lake.read(spark, "archive_apps"), "appid"),
+        }
+    )
+
+
+def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """One deterministic row per app id of the archive's app table."""
+    return quality.dedupe_by_key(Lake(root).read(spark, "archive_apps"))
+
+
+def ids_in_one_source_only(spark: SparkSession, root: str) -> DataFrame:
+    """Ids known to only one of store and statistics."""
+    lake = Lake(root)
+    return quality.ids_in_one_source_only(lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"))
+
+
+def ids_missing_from_store(spark: SparkSession, root: str) -> DataFrame:
+    """Archive app ids the store holds no details for."""
+    lake = Lake(root)
+    return quality.ids_missing_from_store(lake.read(spark, "archive_apps"), lake.read(spark, "store_responses"))
+
+
+def _source_ids(spark: SparkSession, lake: Lake) -> DataFrame:
+    return quality.source_ids(
+        lake.read(spark, "app_listing"), lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"),
+        lake.read(spark, "archive_apps"), lake.read(spark, "price_points"), lake.read(spark, "player_counts"),
+    )
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which sources hold each app id seen anywhere."""
+    return quality.source_coverage(_source_ids(spark, Lake(root)))
+
+
+def inner_key_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Store answers whose inner id differs from their request key."""
+    return quality.inner_key_mismatches(Lake(root).read(spark, "store_responses"))
+
+
+def currency_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which store price currencies convert to US dollars."""
+    lake = Lake(root)
+    return quality.currency_coverage(lake.read(spark, "store_responses"), lake.read(spark, "currency_rates"))
+
+
+def superseded_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    """History rows repeated loads add and the latest-load rule drops."""
+    lake = Lake(root)
+    return quality.superseded_history_rows(
+        {
+            "price_points": (lake.read(spark, "price_points"), "Date"),
+            "player_counts": (lake.read(spark, "player_counts"), "Time"),
+        }
+    )
+
+
+def applist_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Ids added and removed between consecutive app-list loads."""
+    return quality.applist_snapshot_diff(Lake(root).read(spark, "app_listing"))
+
+
+def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the six raw tables, written as a report table of this run."""
+    lake = Lake(root)
+    report = quality.raw_quality_report({n: lake.read(spark, n) for n in schemas.RAW_TABLES})
+    out = work_folder(spark, "raw-quality-report")
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# Fetch planning and fetch-log accounting.
+
+
+def stored_app_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Inner app id of every stored store answer."""
+    return fetch.stored_app_ids(Lake(root).read(spark, "store_responses"))
+
+
+def stored_stats_ids(spark: SparkSession, root: str) -> DataFrame:
+    """App ids that have a statistics record."""
+    return fetch.stored_stats_ids(Lake(root).read(spark, "stats_responses"))
+
+
+def fetched_app_types(spark: SparkSession, root: str) -> DataFrame:
+    """(app id, type) of every stored store answer."""
+    return fetch.fetched_app_types(Lake(root).read(spark, "store_responses"))
+
+
+def pending_app_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the newest app list without stored details."""
+    lake = Lake(root)
+    return fetch.pending_app_ids(lake.read(spark, "app_listing"), lake.read(spark, "store_responses"))
+
+
+def plan_detail_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One store request URL per distinct pending id."""
+    lake = Lake(root)
+    return fetch.plan_detail_requests(lake.read(spark, "app_listing"), lake.read(spark, "store_responses"))
+
+
+def pending_stats_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Stored games that have no statistics record yet."""
+    lake = Lake(root)
+    return fetch.pending_stats_ids(lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"))
+
+
+def route_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged HTTP attempt classified as kept, to retry, or failed."""
+    return fetch.route_responses(Lake(root).read(spark, "fetch_log"))
+
+
+def final_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One final outcome per requested (endpoint, app id)."""
+    return fetch.final_fetch_outcomes(Lake(root).read(spark, "fetch_log"))
+
+
+def fetch_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch progress per endpoint."""
+    return fetch.fetch_status_counts(fetch.final_fetch_outcomes(Lake(root).read(spark, "fetch_log")))
