@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake import schemas
 from playlake.lake import Lake, work_folder
 from playlake.plans import fetch, profiles, quality, refined
+from playlake.plans import landing as landing_reports
+from playlake.sources import archives, landing
 
 
 def app_details(spark: SparkSession, root: str) -> DataFrame:
@@ -216,3 +218,73 @@ def final_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def fetch_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fetch progress per endpoint."""
     return fetch.fetch_status_counts(fetch.final_fetch_outcomes(Lake(root).read(spark, "fetch_log")))
+
+
+# Landing-zone readers and reports.
+
+
+def _landing(spark: SparkSession, root: str) -> DataFrame:
+    return Lake(root).read(spark, "landing_files")
+
+
+def decode_with_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Each landing text file decoded as UTF-8, else Latin-1."""
+    return landing.decode_with_fallback(_landing(spark, root))
+
+
+def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every whole-file JSON landing document."""
+    return landing.scan_json_documents(_landing(spark, root))
+
+
+def scan_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the archive's app table CSV."""
+    return landing.scan_csv(_landing(spark, root))
+
+
+def scan_zip_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every CSV member of the landing archives."""
+    return archives.scan_zip_csv(_landing(spark, root))
+
+
+def scan_zip_json(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every JSON member of the landing archives."""
+    return archives.scan_zip_json(_landing(spark, root))
+
+
+def archive_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Entries, successes, failures and id-less members per landing archive."""
+    return archives.archive_ingest_audit(_landing(spark, root))
+
+
+def unnest_app_list(spark: SparkSession, root: str) -> DataFrame:
+    """One row per app of the landed app lists."""
+    return landing.unnest_app_list(_landing(spark, root))
+
+
+def landing_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Kind, encoding, readability and record count of every landing file."""
+    return landing_reports.landing_file_report(_landing(spark, root))
+
+
+def scan_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files by snapshot and dataset."""
+    return landing.scan_snapshot_files(_landing(spark, root))
+
+
+def cap_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Trial-run caps over the landed app lists and archives."""
+    return landing_reports.cap_inputs(_landing(spark, root))
+
+
+def sample_head(spark: SparkSession, root: str) -> DataFrame:
+    """First five records of every landed JSON document."""
+    return landing_reports.sample_head(_landing(spark, root))
+
+
+def key_rows_by_filename(spark: SparkSession, root: str) -> DataFrame:
+    """App id and row count of every history member, exposing members without an id."""
+    lake = Lake(root)
+    return quality.key_rows_by_filename(
+        {"price_points": lake.read(spark, "price_points"), "player_counts": lake.read(spark, "player_counts")}
+    )
