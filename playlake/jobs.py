@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
 from playlake.lake import Lake, work_folder
-from playlake.plans import fetch, profiles, quality, refined
+from playlake.plans import fetch, ingest, merge, profiles, quality, refined
 from playlake.plans import landing as landing_reports
 from playlake.sources import archives, landing
 
@@ -288,3 +288,39 @@ def key_rows_by_filename(spark: SparkSession, root: str) -> DataFrame:
     return quality.key_rows_by_filename(
         {"price_points": lake.read(spark, "price_points"), "player_counts": lake.read(spark, "player_counts")}
     )
+
+
+# Loads and table writes. Written tables go to a new folder below the
+# session's checkpoint folder for each run.
+
+LOAD_STAMP = "20250901031500"
+AUDIT_STAMP = "20241001120045"
+
+
+def ingest_landing(spark: SparkSession, root: str, stamp: str = LOAD_STAMP) -> DataFrame:
+    """Load the landing run of ``root`` into a new raw lake under ``stamp``; rows added per table."""
+    out = work_folder(spark, "raw-lake")
+    return ingest.ingest_landing(spark, _landing(spark, root), Lake(out), stamp, reports=f"{out}/_reports")
+
+
+def refresh_refined(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the three refined tables from the raw tables of ``root``; row count per table."""
+    return refined.refresh_refined(spark, Lake(root), Lake(work_folder(spark, "refined")))
+
+
+def app_details_as_of(spark: SparkSession, root: str, stamp: str = AUDIT_STAMP) -> DataFrame:
+    """The app dimension as it stood after load ``stamp``."""
+    lake = Lake(root)
+    return refined.app_details_as_of(
+        lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"), lake.read(spark, "currency_rates"),
+        stamp,
+    )
+
+
+def merge_app_details(spark: SparkSession, root: str, since: str = AUDIT_STAMP) -> DataFrame:
+    """The app table built from loads before ``since`` with the later loads merged in."""
+    lake = Lake(root)
+    return merge.merge_app_details(
+        spark, lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"),
+        lake.read(spark, "currency_rates"), f"{work_folder(spark, 'refined')}/app_details.parquet", since,
+    )

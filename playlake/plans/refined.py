@@ -7,7 +7,7 @@ dimension and both history joins are built from those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.clean import (
@@ -22,7 +22,9 @@ from playlake.functions.clean import (
 )
 from playlake.functions.dates import parse_date_text
 from playlake.functions.money import with_usd_price
+from playlake.lake import Lake
 from playlake.operators.latest import latest_load_keys, latest_per_key
+from playlake.sinks.tables import overwrite_history, overwrite_keyed
 
 APP_DETAILS_COLUMNS = [
     "name", "type", "dlcs_count", "app_id", "is_free", "required_age",
@@ -207,3 +209,34 @@ def price_history(prices: DataFrame, store: DataFrame, rates: DataFrame) -> Data
 
 def player_count_history(players: DataFrame, store: DataFrame) -> DataFrame:
     return player_count_history_from(players, apps_by_key(clean_store_answers(store, None)))
+
+
+def refresh_refined(spark: SparkSession, raw: Lake, refined: Lake) -> DataFrame:
+    """Rebuild the three refined tables of ``refined`` from the raw tables of ``raw``.
+
+    Store answers are cleaned once and checkpointed to the session's shared
+    checkpoint folder, then feed the dimension and both histories. Each
+    table replaces its previous content under its own name. Returns one row
+    per table with the row count it holds after the run.
+    """
+    store = raw.read(spark, "store_responses")
+    rates = raw.read(spark, "currency_rates")
+    cleaned = clean_store_answers(store, rates).checkpoint()
+    apps = apps_by_key(cleaned)
+    overwrite_keyed(app_details_from(cleaned, raw.read(spark, "stats_responses")), refined.path("app_details"), "app_id")
+    overwrite_history(price_history_from(raw.read(spark, "price_points"), apps), refined.path("price_history"))
+    overwrite_history(
+        player_count_history_from(raw.read(spark, "player_counts"), apps), refined.path("player_count_history")
+    )
+    counts = [
+        spark.read.parquet(refined.path(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in ("app_details", "price_history", "player_count_history")
+    ]
+    return counts[0].union(counts[1]).union(counts[2])
+
+
+def app_details_as_of(store: DataFrame, stats: DataFrame, rates: DataFrame, stamp: str) -> DataFrame:
+    """The app dimension as it stood after load ``stamp`` (loads up to it, text order)."""
+    return app_details(store.where(F.col("timestamp") <= stamp), stats.where(F.col("timestamp") <= stamp), rates)
