@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
 from playlake.lake import Lake, work_folder
-from playlake.plans import fetch, ingest, merge, profiles, quality, refined
+from playlake.plans import analytics, fetch, ingest, merge, profiles, quality, refined
 from playlake.plans import landing as landing_reports
+from playlake.sinks import bulk
+from playlake.sinks import landing as landing_sink
 from playlake.sources import archives, landing
 
 
@@ -324,3 +326,73 @@ def merge_app_details(spark: SparkSession, root: str, since: str = AUDIT_STAMP)
         spark, lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"),
         lake.read(spark, "currency_rates"), f"{work_folder(spark, 'refined')}/app_details.parquet", since,
     )
+
+
+def export_bulk_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the refined tables of ``root`` and export them as search-index bulk files."""
+    run = work_folder(spark, "export")
+    refined_lake = Lake(f"{run}/refined")
+    refined.refresh_refined(spark, Lake(root), refined_lake).collect()
+    tables = {
+        "app_details": (refined_lake.read_any(spark, "app_details").drop("bucket"), "app_id"),
+        "price_history": (refined_lake.read_any(spark, "price_history"), None),
+        "player_count_history": (refined_lake.read_any(spark, "player_count_history"), None),
+    }
+    return bulk.export_bulk_documents(spark, tables, f"{run}/bulk")
+
+
+def append_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Append the kept responses of the fetch log of ``root`` to a landing folder as JSON Lines."""
+    log = Lake(root).read(spark, "fetch_log")
+    kept = fetch.kept_responses(log)
+    return landing_sink.append_landing(spark, kept, work_folder(spark, "landing"))
+
+
+# Analytics.
+
+
+def player_count_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily peak and samples of concurrent players per app."""
+    return analytics.player_count_daily_peaks(player_count_history(spark, root))
+
+
+def price_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an app's archived final price changed."""
+    return analytics.price_change_points(price_history(spark, root))
+
+
+def discount_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's archived discounting summary."""
+    return analytics.discount_summary(price_history(spark, root))
+
+
+def genre_app_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Apps, games and free apps per genre of the app dimension."""
+    return analytics.genre_app_counts(app_details(spark, root))
+
+
+def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct app ids per source."""
+    lake = Lake(root)
+    return analytics.approx_distinct_apps(
+        analytics.source_id_columns(
+            lake.read(spark, "app_listing"), lake.read(spark, "store_responses"),
+            lake.read(spark, "stats_responses"), lake.read(spark, "archive_apps"),
+            lake.read(spark, "price_points"), lake.read(spark, "player_counts"),
+        )
+    )
+
+
+def approx_player_count_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of concurrent players per app."""
+    return analytics.approx_player_count_percentiles(player_count_history(spark, root))
+
+
+def resolve_redirect_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each store key's final app id after following redirects."""
+    return analytics.resolve_redirect_chains(Lake(root).read(spark, "store_responses"))
+
+
+def store_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's store price versions across loads."""
+    return analytics.store_price_changes(Lake(root).read(spark, "store_responses"))

@@ -121,3 +121,11 @@ def fetch_status_counts(outcomes: DataFrame) -> DataFrame:
             "remaining", "ok", "failed", "retries",
         )
     )
+
+
+def kept_responses(log: DataFrame) -> DataFrame:
+    """(request_id, endpoint, body) of every distinct logged attempt whose outcome is 'ok'."""
+    attempts = distinct_attempts(log)
+    return attempts.where(attempt_outcome(F.col("status"), F.col("body")) == "ok").select(
+        "request_id", "endpoint", "body"
+    )
