@@ -16,6 +16,9 @@ from playlake.plans import landing as landing_reports
 from playlake.sinks import bulk
 from playlake.sinks import landing as landing_sink
 from playlake.sources import archives, landing
+from playlake.streaming import fetch as streaming_fetch
+from playlake.streaming import ingest as streaming_ingest
+from playlake.streaming import refined as streaming_refined
 
 
 def app_details(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +399,39 @@ def resolve_redirect_chains(spark: SparkSession, root: str) -> DataFrame:
 def store_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each app's store price versions across loads."""
     return analytics.store_price_changes(Lake(root).read(spark, "store_responses"))
+
+
+# Streaming versions: each reads its tables from ``root`` as arriving files,
+# runs until everything available is processed, and returns the table it keeps.
+
+
+def stream_ingest_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files of ``root`` ingested as a stream; rows added per raw table and stamp."""
+    run = work_folder(spark, "stream-ingest")
+    return streaming_ingest.stream_ingest_landing(
+        spark, root, Lake(f"{run}/raw"), f"{run}/_checkpoints", f"{run}/_reports", glob="landing_files*.parquet"
+    )
+
+
+def stream_app_details_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The app dimension kept current from store and statistics rows arriving in ``root``."""
+    rates = Lake(root).read(spark, "currency_rates")
+    return streaming_refined.stream_app_details_upsert(spark, root, rates, work_folder(spark, "stream-apps"))
+
+
+def stream_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The price history kept current from archive rows and store answers arriving in ``root``."""
+    rates = Lake(root).read(spark, "currency_rates")
+    return streaming_refined.stream_history(spark, "price_history", root, rates, work_folder(spark, "stream-prices"))
+
+
+def stream_player_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """The player-count history kept current from archive rows and store answers arriving in ``root``."""
+    return streaming_refined.stream_history(
+        spark, "player_count_history", root, None, work_folder(spark, "stream-players")
+    )
+
+
+def stream_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Final fetch outcomes kept current from the request log arriving in ``root``."""
+    return streaming_fetch.stream_fetch_outcomes(spark, root, work_folder(spark, "stream-fetch"))

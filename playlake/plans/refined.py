@@ -158,8 +158,11 @@ def _latest_history_rows(rows: DataFrame, apps: DataFrame) -> DataFrame:
     return keyed.join(kept_loads, ["input", "key_number", "timestamp"])
 
 
-def price_history_from(prices: DataFrame, apps: DataFrame) -> DataFrame:
-    """Daily price history: kept archive price rows with their app's identity and USD price."""
+def price_history_from(prices: DataFrame, apps: DataFrame, keep_key: bool = False) -> DataFrame:
+    """Daily price history: kept archive price rows with their app's identity and USD price.
+
+    With ``keep_key`` the app key (``key_number``) is kept as a last column.
+    """
     rows = prices.select(
         "input",
         "timestamp",
@@ -180,11 +183,15 @@ def price_history_from(prices: DataFrame, apps: DataFrame) -> DataFrame:
         F.col("Initialprice").alias("initial_day_price"),
         F.col("Finalprice").alias("final_day_price"),
         F.col("Discount").alias("discount_percentage"),
+        *(["key_number"] if keep_key else []),
     )
 
 
-def player_count_history_from(players: DataFrame, apps: DataFrame) -> DataFrame:
-    """Player-count history: kept archive rows of both archives with their app's identity."""
+def player_count_history_from(players: DataFrame, apps: DataFrame, keep_key: bool = False) -> DataFrame:
+    """Player-count history: kept archive rows of both archives with their app's identity.
+
+    With ``keep_key`` the app key (``key_number``) is kept as a last column.
+    """
     rows = players.select(
         "input",
         "timestamp",
@@ -200,6 +207,7 @@ def player_count_history_from(players: DataFrame, apps: DataFrame) -> DataFrame:
         "release_date",
         parse_date_text(F.col("Time")).alias("date"),
         nan_to_null(F.col("Playercount")).alias("player_count"),
+        *(["key_number"] if keep_key else []),
     )
 
 
