@@ -7,10 +7,12 @@ logged HTTP attempt is classified with built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.clean import whole_number
+from playlake.sinks.landing import append_landing
+from playlake.sources.http import fetch_by_key
 
 DETAILS_URL = "https://store.api.example/appdetails?appids={}"
 
@@ -129,3 +131,73 @@ def kept_responses(log: DataFrame) -> DataFrame:
     return attempts.where(attempt_outcome(F.col("status"), F.col("body")) == "ok").select(
         "request_id", "endpoint", "body"
     )
+
+
+STATS_URL = "https://stats.api.example/?request=appdetails&appid={}"
+
+# What a stored store answer body holds, as far as game selection needs it.
+_ANSWER_TYPES = "map<string, struct<success: boolean, data: struct<type: string>>>"
+
+
+def fetched_games(outcomes: DataFrame) -> DataFrame:
+    """Ids whose fetched store answer succeeded with type 'game' (distinct)."""
+    kept = outcomes.where((F.col("status") == 200) & F.try_parse_json("body").isNotNull())
+    answers = kept.select(F.explode(F.from_json("body", _ANSWER_TYPES)).alias("app_key", "answer"))
+    games = answers.where(F.col("answer.success") & (F.col("answer.data.type") == "game"))
+    return games.select(whole_number(F.col("app_key")).alias("appid")).where(F.col("appid").isNotNull()).distinct()
+
+
+def _fetch_once(spark: SparkSession, requests: DataFrame, endpoint: str, folder: str, fetch_options: dict) -> DataFrame:
+    """Fetch, write the outcomes once, and read them back (a re-run task never refetches)."""
+    out = fetch_by_key(requests, **fetch_options).withColumn("endpoint", F.lit(endpoint))
+    path = f"{folder}/outcomes/endpoint={endpoint}"
+    out.drop("endpoint").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).withColumn("endpoint", F.lit(endpoint))
+
+
+def incremental_fetch(
+    spark: SparkSession,
+    listing: DataFrame,
+    store: DataFrame,
+    stats: DataFrame,
+    folder: str,
+    details_url: str = DETAILS_URL,
+    stats_url: str = STATS_URL,
+    prepare_requests=None,
+    **fetch_options,
+) -> DataFrame:
+    """Fetch details for listed ids not stored yet, then statistics for every stored or
+    fetched game without any, and land each kept response once as JSON Lines.
+
+    ``prepare_requests`` may add columns to a request table (appid, url,
+    endpoint) that the transport reads. Returns per endpoint: requested,
+    ok, failed and retried ids, and the landing files written.
+    """
+    prepare = prepare_requests or (lambda df: df)
+    details = plan_detail_requests(listing, store, details_url).withColumn("endpoint", F.lit("appdetails"))
+    detail_outcomes = _fetch_once(spark, prepare(details), "appdetails", folder, fetch_options)
+
+    games = stored_games(store).union(fetched_games(detail_outcomes)).distinct()
+    lacking = games.join(stored_stats_ids(stats).distinct(), "appid", "left_anti")
+    stats_requests = lacking.select(
+        "appid", request_url(stats_url, F.col("appid")).alias("url"), F.lit("stats").alias("endpoint")
+    )
+    stats_outcomes = _fetch_once(spark, prepare(stats_requests), "stats", folder, fetch_options)
+
+    outcomes = detail_outcomes.unionByName(stats_outcomes)
+    routed = outcomes.withColumn("outcome", attempt_outcome(F.col("status"), F.col("body")))
+    kept = routed.where(F.col("outcome") == "ok").select(
+        F.xxhash64("endpoint", "appid").alias("request_id"), "endpoint", "body"
+    )
+    files = append_landing(spark, kept, f"{folder}/landing").groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("files")
+    )
+    summary = routed.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requested"),
+        F.count_if(F.col("outcome") == "ok").alias("ok"),
+        F.count_if(F.col("outcome") != "ok").alias("failed"),
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+    )
+    return summary.join(files, "endpoint", "left").select(
+        "endpoint", "requested", "ok", "failed", "retried", F.coalesce("files", F.lit(0)).alias("files")
+    )

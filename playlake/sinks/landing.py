@@ -37,5 +37,9 @@ def append_landing(spark: SparkSession, kept: DataFrame, landing_root: str) -> D
         .partitionBy("endpoint")
         .text(folder)
     )
-    lines = spark.read.text(folder).select(F.input_file_name().alias("file"), "endpoint")
+    written = spark.read.text(folder)
+    if "endpoint" not in written.columns:
+        # Nothing was kept, so no endpoint folder was written.
+        return spark.createDataFrame([], "endpoint string, file string, records int")
+    lines = written.select(F.input_file_name().alias("file"), "endpoint")
     return lines.groupBy("endpoint", "file").agg(F.count(F.lit(1)).cast("int").alias("records"))
