@@ -28,6 +28,12 @@ def latest_load_keys(rows: DataFrame, group: Sequence[str], stamp: str = "timest
     """The greatest load stamp per group: (group..., stamp), one row per group.
 
     Joining rows back on (group, stamp) keeps exactly the rows of each
-    group's latest load, with repeats inside that load kept.
+    group's latest load, with repeats inside that load kept. The rows are
+    first reduced to their distinct (group, stamp) pairs, a hash aggregation
+    with no aggregate buffer, so the large table is never sorted; the
+    maximum is then taken over one row per group and load. (``max_by`` is
+    used rather than ``max``: the optimizer drops a distinct below ``max``,
+    which ignores duplicates anyway, and string ``max`` aggregates by sorting.)
     """
-    return rows.groupBy(*group).agg(F.max(stamp).alias(stamp))
+    loads = rows.select(*group, stamp).distinct()
+    return loads.groupBy(*group).agg(F.max_by(stamp, stamp).alias(stamp))
