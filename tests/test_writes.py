@@ -73,3 +73,26 @@ def test_resume_after_partial_load(spark, sf001):
     ingest.write_load(rows["app_listing"], lake, "app_listing", stamp)
     result = {r.table_name: (r.rows_with_stamp, r.total_rows) for r in ingest.resume_ingest(spark, files, lake, stamp).collect()}
     assert all(result[t] == (full[t], 2 * full[t]) for t in full)
+
+
+def test_append_landing_twice_adds_no_file(spark, sf001):
+    from playlake.plans import fetch as fetch_plans
+    from playlake.sinks import landing as landing_sink
+
+    kept = fetch_plans.kept_responses(Lake(sf001).read(spark, "fetch_log"))
+    root = work_folder(spark, "landing-test")
+    first = sorted(map(tuple, landing_sink.append_landing(spark, kept, root).collect()))
+    second = sorted(map(tuple, landing_sink.append_landing(spark, kept, root).collect()))
+    assert first == second
+    assert sum(r[2] for r in first) == kept.count()
+    assert all(1 <= r[2] <= 1000 for r in first)
+
+
+@pytest.mark.parametrize("since", STAMPS)
+def test_price_versions_merge_equals_rebuild(spark, sf001, since):
+    from playlake.plans import analytics
+
+    store = Lake(sf001).read(spark, "store_responses")
+    earlier = analytics.store_price_changes(store.where(F.col("timestamp") < since))
+    merged = analytics.merge_price_versions(earlier, store.where(F.col("timestamp") >= since))
+    assert _rows(merged) == _rows(analytics.store_price_changes(store))
