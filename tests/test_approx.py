@@ -56,3 +56,28 @@ def test_dedupe_independent_of_partitioning(spark, sf001):
     one = sorted(map(tuple, quality.dedupe_by_key(archive.repartition(1)).collect()), key=repr)
     many = sorted(map(tuple, quality.dedupe_by_key(archive.repartition(9, "name")).collect()), key=repr)
     assert one == many
+
+
+def test_stored_archives_read_like_table_bytes(spark, sf001):
+    import os
+
+    from playlake.lake import work_folder
+    from playlake.sources import archives
+
+    files = Lake(sf001).read(spark, "landing_files").where(F.col("path").endswith(".zip"))
+    folder = work_folder(spark, "archives")
+    os.makedirs(folder)
+    names = []
+    for row in files.select("path", "content").collect():
+        target = os.path.join(folder, row.path.rsplit("/", 1)[-1])
+        with open(target, "wb") as out:
+            out.write(row.content)
+        names.append((row.path, target))
+    stored = spark.createDataFrame([(t,) for _, t in names], "path string")
+    got = archives.stored_csv_lines(stored, partitions=5).select(
+        F.substring_index("path", "/", -1).alias("archive"), "member", "line", "header", "text"
+    )
+    want = archives.archive_csv_lines(files).select(
+        F.substring_index("path", "/", -1).alias("archive"), "member", "line", "header", "text"
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
