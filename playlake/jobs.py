@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
 from playlake.lake import Lake, work_folder
-from playlake.plans import analytics, fetch, ingest, merge, profiles, quality, refined
+from playlake.plans import analytics, fetch, ingest, merge, operators_view, profiles, quality, refined
 from playlake.plans import landing as landing_reports
 from playlake.sinks import bulk
 from playlake.sinks import landing as landing_sink
@@ -435,3 +435,78 @@ def stream_player_count_history(spark: SparkSession, root: str) -> DataFrame:
 def stream_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Final fetch outcomes kept current from the request log arriving in ``root``."""
     return streaming_fetch.stream_fetch_outcomes(spark, root, work_folder(spark, "stream-fetch"))
+
+
+# Single pipeline steps over whole tables.
+
+
+def scan_raw_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per (raw table, load stamp, input), each table read with its declared schema."""
+    lake = Lake(root)
+    return operators_view.scan_raw_table({n: lake.read(spark, n) for n in schemas.RAW_TABLES})
+
+
+def explode_app_map(spark: SparkSession, root: str) -> DataFrame:
+    """Id-keyed answers of the landed store batches, one row per key."""
+    return operators_view.explode_app_map(_landing(spark, root))
+
+
+def valid_apps(spark: SparkSession, root: str) -> DataFrame:
+    """Stored answers whose success is true."""
+    return operators_view.valid_apps(Lake(root).read(spark, "store_responses"))
+
+
+def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful answer's nested fields, selected and cleaned."""
+    lake = Lake(root)
+    return operators_view.flatten_nested(lake.read(spark, "store_responses"), lake.read(spark, "currency_rates"))
+
+
+def presence_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Presence flags of optional texts per successful answer."""
+    return operators_view.presence_flags(Lake(root).read(spark, "store_responses"))
+
+
+def array_counts(spark: SparkSession, root: str) -> DataFrame:
+    """List lengths per successful answer."""
+    return operators_view.array_counts(Lake(root).read(spark, "store_responses"))
+
+
+def format_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every parseable date text rendered as the search index stores it."""
+    lake = Lake(root)
+    return operators_view.format_dates(
+        lake.read(spark, "store_responses"), lake.read(spark, "price_points"), lake.read(spark, "player_counts")
+    )
+
+
+def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Player-count rows with NaN counts as NULL."""
+    return operators_view.nan_to_null_counts(Lake(root).read(spark, "player_counts"))
+
+
+def games_only(spark: SparkSession, root: str) -> DataFrame:
+    """Stored answers whose type is exactly 'game'."""
+    return operators_view.games_only(Lake(root).read(spark, "store_responses"))
+
+
+def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics request URLs for stored games without statistics."""
+    lake = Lake(root)
+    return operators_view.request_urls(lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"))
+
+
+def join_app_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's winning answer joined to its key's latest statistics."""
+    lake = Lake(root)
+    return operators_view.join_app_stats(lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"))
+
+
+def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Both player-count archives as one bag of rows, counted per member."""
+    return operators_view.union_sources(_landing(spark, root))
+
+
+def stamp_load(spark: SparkSession, root: str, stamp: str = LOAD_STAMP) -> DataFrame:
+    """The landed app list in the raw envelope under one load stamp."""
+    return operators_view.stamp_load(_landing(spark, root), stamp)
