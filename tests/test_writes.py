@@ -96,3 +96,24 @@ def test_price_versions_merge_equals_rebuild(spark, sf001, since):
     earlier = analytics.store_price_changes(store.where(F.col("timestamp") < since))
     merged = analytics.merge_price_versions(earlier, store.where(F.col("timestamp") >= since))
     assert _rows(merged) == _rows(analytics.store_price_changes(store))
+
+
+def test_landing_folder_reads_like_landing_table(spark, sf001):
+    import os
+
+    from playlake.sources import landing
+
+    table = Lake(sf001).read(spark, "landing_files")
+    folder = work_folder(spark, "landing-folder")
+    for row in table.select("path", "content").collect():
+        target = os.path.join(folder, row.path.split("landing/", 1)[1])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as out:
+            out.write(row.content)
+    from_folder = landing.read_landing_folder(spark, folder).withColumn(
+        "path", F.concat(F.lit("landing/"), F.regexp_extract("path", r"landing-folder-[^/]+/(.*)$", 1))
+    )
+    got = ingest.landing_rows(from_folder)
+    want = ingest.landing_rows(table)
+    for name in ingest.RAW_ORDER:
+        assert got[name].count() == want[name].count(), name
