@@ -101,3 +101,46 @@ def test_landing_stream_equals_batch_ingest(spark, sf001):
     got_rows = {(r.table_name, r.timestamp): r.rows_added for r in got.collect()}
     want_rows = {(r.table_name, "20250901031500"): r.rows_added for r in want.collect() if r.rows_added}
     assert got_rows == want_rows
+
+
+def test_late_rows_of_a_current_load_are_appended(spark, sf001):
+    """Rows of one load split over batches: the later parts are appended, the base is not rewritten."""
+    import pyarrow.compute as pc
+
+    from pyspark.sql import functions as F
+
+    data = pq.read_table(os.path.join(sf001, "player_counts.parquet"))
+    stamps = sorted(set(data.column("timestamp").to_pylist()))
+    newest = data.filter(pc.equal(data.column("timestamp"), stamps[-1]))
+    older = data.filter(pc.not_equal(data.column("timestamp"), stamps[-1]))
+    staged = work_folder(spark, "staged")
+    os.makedirs(staged)
+    source = work_folder(spark, "arrivals")
+    os.makedirs(source)
+    pq.write_table(older, os.path.join(staged, "player_counts-000.parquet"))
+    # Alternate rows, so every pair of the newest load already has rows in the first part.
+    first = sorted(set(range(0, newest.num_rows, 2)) | {
+        i for i, m in enumerate(newest.column("member").to_pylist())
+        if newest.column("member").to_pylist().count(m) == 1
+    })
+    second = [i for i in range(newest.num_rows) if i not in set(first)]
+    pq.write_table(newest.take(first), os.path.join(staged, "player_counts-001.parquet"))
+    pq.write_table(newest.take(second), os.path.join(staged, "player_counts-002.parquet"))
+    pq.write_table(pq.read_table(os.path.join(sf001, "store_responses.parquet")), os.path.join(staged, "store_responses-000.parquet"))
+    out = work_folder(spark, "s")
+
+    def arrive(*names):
+        for name in names:
+            os.replace(os.path.join(staged, name), os.path.join(source, name))
+
+    arrive("player_counts-000.parquet", "store_responses-000.parquet", "player_counts-001.parquet")
+    streaming_refined.stream_history(spark, "player_count_history", source, None, out)
+    base_files = set(spark.read.parquet(f"{out}/player_count_history.parquet").select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    arrive("player_counts-002.parquet")
+    got = streaming_refined.stream_history(spark, "player_count_history", source, None, out)
+    after = set(spark.read.parquet(f"{out}/player_count_history.parquet").select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    assert after == base_files
+    assert spark.read.parquet(f"{out}/_appends_player_count_history").count() > 0
+    lake = Lake(sf001)
+    want = refined.player_count_history(lake.read(spark, "player_counts"), lake.read(spark, "store_responses"))
+    assert _rows(got) == _rows(want)
