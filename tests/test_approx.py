@@ -1,10 +1,13 @@
 """Approximate jobs against exact brute-force answers, and laws of the landing readers."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from playlake import jobs
-from playlake.lake import Lake
+from playlake.lake import Lake, work_folder
 from playlake.plans import analytics, quality
+from playlake.sources import archives
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
@@ -59,11 +62,6 @@ def test_dedupe_independent_of_partitioning(spark, sf001):
 
 
 def test_stored_archives_read_like_table_bytes(spark, sf001):
-    import os
-
-    from playlake.lake import work_folder
-    from playlake.sources import archives
-
     files = Lake(sf001).read(spark, "landing_files").where(F.col("path").endswith(".zip"))
     folder = work_folder(spark, "archives")
     os.makedirs(folder)

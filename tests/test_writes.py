@@ -1,11 +1,16 @@
 """Laws of the jobs that write tables: replays, merges and refreshes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from playlake import jobs
 from playlake.lake import Lake, work_folder
-from playlake.plans import ingest, merge, refined
+from playlake.plans import analytics, ingest, merge, refined
+from playlake.plans import fetch as fetch_plans
+from playlake.sinks import landing as landing_sink
+from playlake.sources import landing
 from tests.compare import normalize
 
 STAMPS = ["20240305101502", "20241001120045", "20250402151210", "20990101000000"]
@@ -76,9 +81,6 @@ def test_resume_after_partial_load(spark, sf001):
 
 
 def test_append_landing_twice_adds_no_file(spark, sf001):
-    from playlake.plans import fetch as fetch_plans
-    from playlake.sinks import landing as landing_sink
-
     kept = fetch_plans.kept_responses(Lake(sf001).read(spark, "fetch_log"))
     root = work_folder(spark, "landing-test")
     first = sorted(map(tuple, landing_sink.append_landing(spark, kept, root).collect()))
@@ -90,8 +92,6 @@ def test_append_landing_twice_adds_no_file(spark, sf001):
 
 @pytest.mark.parametrize("since", STAMPS)
 def test_price_versions_merge_equals_rebuild(spark, sf001, since):
-    from playlake.plans import analytics
-
     store = Lake(sf001).read(spark, "store_responses")
     earlier = analytics.store_price_changes(store.where(F.col("timestamp") < since))
     merged = analytics.merge_price_versions(earlier, store.where(F.col("timestamp") >= since))
@@ -99,10 +99,6 @@ def test_price_versions_merge_equals_rebuild(spark, sf001, since):
 
 
 def test_landing_folder_reads_like_landing_table(spark, sf001):
-    import os
-
-    from playlake.sources import landing
-
     table = Lake(sf001).read(spark, "landing_files")
     folder = work_folder(spark, "landing-folder")
     for row in table.select("path", "content").collect():
