@@ -8,6 +8,7 @@ write tables write them below the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake import schemas
 from playlake.lake import Lake, work_folder
@@ -15,34 +16,55 @@ from playlake.plans import analytics, fetch, ingest, merge, operators_view, prof
 from playlake.plans import landing as landing_reports
 from playlake.sinks import bulk
 from playlake.sinks import landing as landing_sink
+from playlake.sinks.tables import overwrite_history, overwrite_keyed
 from playlake.sources import archives, landing
 from playlake.streaming import fetch as streaming_fetch
 from playlake.streaming import ingest as streaming_ingest
 from playlake.streaming import refined as streaming_refined
 
+# Default stamps: the newest landing run, and a load in the middle of the
+# raw tables' history for as-of rebuilds, merges and version tables.
+LOAD_STAMP = "20250901031500"
+AUDIT_STAMP = "20241001120045"
 
-def app_details(spark: SparkSession, root: str) -> DataFrame:
-    """Refined app dimension, one row per app_id."""
-    lake = Lake(root)
+
+def _app_details(spark: SparkSession, lake: Lake) -> DataFrame:
     return refined.app_details(
         lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"), lake.read(spark, "currency_rates")
     )
 
 
-def price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Refined daily price history of the latest archive loads."""
-    lake = Lake(root)
+def _price_history(spark: SparkSession, lake: Lake) -> DataFrame:
     return refined.price_history(
         lake.read(spark, "price_points"), lake.read(spark, "store_responses"), lake.read(spark, "currency_rates")
     )
 
 
-def player_count_history(spark: SparkSession, root: str) -> DataFrame:
-    """Refined player-count history of the latest loads of both archives."""
-    lake = Lake(root)
+def _player_count_history(spark: SparkSession, lake: Lake) -> DataFrame:
     return refined.player_count_history(lake.read(spark, "player_counts"), lake.read(spark, "store_responses"))
 
 
+def app_details(spark: SparkSession, root: str) -> DataFrame:
+    """Refined app dimension, one row per app_id, written as this run's keyed app table."""
+    out = Lake(work_folder(spark, "refined")).path("app_details")
+    overwrite_keyed(_app_details(spark, Lake(root)), out, "app_id")
+    return spark.read.parquet(out).select(*refined.APP_DETAILS_COLUMNS)
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Refined daily price history of the latest archive loads, written as this run's table."""
+    out = Lake(work_folder(spark, "refined")).path("price_history")
+    overwrite_history(_price_history(spark, Lake(root)), out)
+    return spark.read.parquet(out)
+
+
+def player_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """Refined player-count history of the latest loads of both archives, written as this run's table."""
+    out = Lake(work_folder(spark, "refined")).path("player_count_history")
+    overwrite_history(_player_count_history(spark, Lake(root)), out)
+    return spark.read.parquet(out)
+
+
 # Column-cleaning jobs over whole tables.
 
 
@@ -298,9 +320,6 @@ def key_rows_by_filename(spark: SparkSession, root: str) -> DataFrame:
 # Loads and table writes. Written tables go to a new folder below the
 # session's checkpoint folder for each run.
 
-LOAD_STAMP = "20250901031500"
-AUDIT_STAMP = "20241001120045"
-
 
 def ingest_landing(spark: SparkSession, root: str, stamp: str = LOAD_STAMP) -> DataFrame:
     """Load the landing run of ``root`` into a new raw lake under ``stamp``; rows added per table."""
@@ -335,7 +354,7 @@ def export_bulk_documents(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the refined tables of ``root`` and export them as search-index bulk files."""
     run = work_folder(spark, "export")
     refined_lake = Lake(f"{run}/refined")
-    refined.refresh_refined(spark, Lake(root), refined_lake).collect()
+    refined.refresh_refined(spark, Lake(root), refined_lake)
     tables = {
         "app_details": (refined_lake.read_any(spark, "app_details").drop("bucket"), "app_id"),
         "price_history": (refined_lake.read_any(spark, "price_history"), None),
@@ -356,22 +375,22 @@ def append_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def player_count_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Daily peak and samples of concurrent players per app."""
-    return analytics.player_count_daily_peaks(player_count_history(spark, root))
+    return analytics.player_count_daily_peaks(_player_count_history(spark, Lake(root)))
 
 
 def price_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Days on which an app's archived final price changed."""
-    return analytics.price_change_points(price_history(spark, root))
+    return analytics.price_change_points(_price_history(spark, Lake(root)))
 
 
 def discount_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each app's archived discounting summary."""
-    return analytics.discount_summary(price_history(spark, root))
+    return analytics.discount_summary(_price_history(spark, Lake(root)))
 
 
 def genre_app_counts(spark: SparkSession, root: str) -> DataFrame:
     """Apps, games and free apps per genre of the app dimension."""
-    return analytics.genre_app_counts(app_details(spark, root))
+    return analytics.genre_app_counts(_app_details(spark, Lake(root)))
 
 
 def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +407,7 @@ def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_player_count_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of concurrent players per app."""
-    return analytics.approx_player_count_percentiles(player_count_history(spark, root))
+    return analytics.approx_player_count_percentiles(_player_count_history(spark, Lake(root)))
 
 
 def resolve_redirect_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -396,9 +415,19 @@ def resolve_redirect_chains(spark: SparkSession, root: str) -> DataFrame:
     return analytics.resolve_redirect_chains(Lake(root).read(spark, "store_responses"))
 
 
-def store_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each app's store price versions across loads."""
-    return analytics.store_price_changes(Lake(root).read(spark, "store_responses"))
+def store_price_changes(spark: SparkSession, root: str, since: str = AUDIT_STAMP) -> DataFrame:
+    """Each app's store price versions across loads, kept as a version table.
+
+    The table is written from the loads before ``since``; the later loads are
+    then merged into it, closing each app's open version where it changes.
+    """
+    store = Lake(root).read(spark, "store_responses")
+    out = f"{work_folder(spark, 'versions')}/store_price_changes.parquet"
+    analytics.store_price_changes(store.where(F.col("timestamp") < since)).write.mode("overwrite").parquet(out)
+    earlier = spark.read.schema(analytics.VERSION_SCHEMA).parquet(out)
+    merged = analytics.merge_price_versions(earlier, store.where(F.col("timestamp") >= since)).checkpoint()
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 # Streaming versions: each reads its tables from ``root`` as arriving files,
