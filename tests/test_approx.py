@@ -79,3 +79,12 @@ def test_stored_archives_read_like_table_bytes(spark, sf001):
         F.substring_index("path", "/", -1).alias("archive"), "member", "line", "header", "text"
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_duplicate_counts_keep_loads_without_ids(spark):
+    # Made-up rows: one load with ids 1, 1, 1, 2 and one load whose ids are all NULL.
+    rows = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("a", 1), ("a", 2), ("b", None)], "timestamp string, appid bigint"
+    )
+    got = {r.timestamp: (r.keyed, r.distinct_ids, r.surplus) for r in quality.duplicate_key_counts({"t": (rows, "appid")}).collect()}
+    assert got == {"a": (4, 2, 2), "b": (0, 0, 0), None: (4, 2, 2)}
