@@ -142,3 +142,16 @@ def test_late_rows_of_a_current_load_are_appended(spark, sf001):
     lake = Lake(sf001)
     want = refined.player_count_history(lake.read(spark, "player_counts"), lake.read(spark, "store_responses"))
     assert _rows(got) == _rows(want)
+
+
+def test_history_stream_with_compaction_each_batch(spark, sf001):
+    source = _arrivals(spark, sf001, ["player_counts", "store_responses"], pieces=3, seed=17)
+    out = work_folder(spark, "s")
+    got = streaming_refined.stream_history(
+        spark, "player_count_history", source, None, out, files_per_batch=1, compact_every=1
+    )
+    lake = Lake(sf001)
+    want = refined.player_count_history(lake.read(spark, "player_counts"), lake.read(spark, "store_responses"))
+    assert _rows(got) == _rows(want)
+    base = spark.read.parquet(f"{out}/player_count_history.parquet")
+    assert _rows(base.select(*got.columns)) == _rows(want)
