@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m playlake <job> <tables folder> <output path>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files playlake.zip \
+        playlake/__main__.py <job> <tables folder> <output path>
     python -m playlake --list
 """
 
