@@ -155,3 +155,15 @@ def test_history_stream_with_compaction_each_batch(spark, sf001):
     assert _rows(got) == _rows(want)
     base = spark.read.parquet(f"{out}/player_count_history.parquet")
     assert _rows(base.select(*got.columns)) == _rows(want)
+
+
+def test_bucket_count_is_fixed_per_table(spark):
+    out = work_folder(spark, "layout")
+    assert streaming_refined.table_buckets(spark, out, 32) == 32
+    assert streaming_refined.table_buckets(spark, out, 32) == 32
+    try:
+        streaming_refined.table_buckets(spark, out, 64)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a different bucket count was accepted for an existing table")
