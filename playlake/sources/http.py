@@ -14,12 +14,14 @@ back instead of recomputing them.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # A transport answers one attempt of one request: (status, body); status is
@@ -28,6 +30,10 @@ Transport = Callable[[dict, int], tuple[int | None, str | None]]
 
 RESULT_SCHEMA = "appid bigint, url string, status int, body string, attempts int"
 
+# These functions run in Python workers: ship them by value, so workers need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class HttpTransport:
     """GET the request's ``url`` with a timeout; HTTP errors keep their status and body."""
