@@ -98,18 +98,20 @@ def test_price_versions_merge_equals_rebuild(spark, sf001, since):
     assert _rows(merged) == _rows(analytics.store_price_changes(store))
 
 
-def test_landing_folder_reads_like_landing_table(spark, sf001):
+def test_landing_folder_ingest_equals_table_ingest(spark, sf001):
+    """A landing run stored as files (archives read member by member) loads the same rows."""
     table = Lake(sf001).read(spark, "landing_files")
-    folder = work_folder(spark, "landing-folder")
+    folder = f"{work_folder(spark, 'stored')}/landing"
     for row in table.select("path", "content").collect():
         target = os.path.join(folder, row.path.split("landing/", 1)[1])
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "wb") as out:
             out.write(row.content)
-    from_folder = landing.read_landing_folder(spark, folder).withColumn(
-        "path", F.concat(F.lit("landing/"), F.regexp_extract("path", r"landing-folder-[^/]+/(.*)$", 1))
-    )
-    got = ingest.landing_rows(from_folder)
-    want = ingest.landing_rows(table)
+    stamp = "20250901031500"
+    from_folder = Lake(work_folder(spark, "raw-folder"))
+    from_table = Lake(work_folder(spark, "raw-table"))
+    got = {r.table_name: r.rows_added for r in ingest.ingest_landing_folder(spark, folder, from_folder, stamp, 5).collect()}
+    want = {r.table_name: r.rows_added for r in ingest.ingest_landing(spark, table, from_table, stamp).collect()}
+    assert got == want
     for name in ingest.RAW_ORDER:
-        assert got[name].count() == want[name].count(), name
+        assert _rows(from_folder.read(spark, name)) == _rows(from_table.read(spark, name)), name
