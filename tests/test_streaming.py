@@ -167,3 +167,21 @@ def test_bucket_count_is_fixed_per_table(spark):
         pass
     else:
         raise AssertionError("a different bucket count was accepted for an existing table")
+
+
+def test_landing_folder_stream_equals_batch_ingest(spark, sf001):
+    table = Lake(sf001).read(spark, "landing_files")
+    folder = f"{work_folder(spark, 'stored')}/landing"
+    for row in table.select("path", "content").collect():
+        target = os.path.join(folder, row.path.split("landing/", 1)[1])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as out:
+            out.write(row.content)
+    run = work_folder(spark, "s")
+    got = streaming_ingest.stream_ingest_landing(
+        spark, folder, Lake(f"{run}/raw"), f"{run}/cp", f"{run}/reports", files_per_batch=3, raw_files=True
+    )
+    want = ingest.ingest_landing(spark, table, Lake(work_folder(spark, "b")), "20250901031500")
+    got_rows = {(r.table_name, r.timestamp): r.rows_added for r in got.collect()}
+    want_rows = {(r.table_name, "20250901031500"): r.rows_added for r in want.collect() if r.rows_added}
+    assert got_rows == want_rows
