@@ -69,3 +69,14 @@ def test_results_ignore_ansi_mode(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert strict == lenient
+
+
+def test_results_ignore_adaptive_execution(spark, sf001):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        static = {n: _rows(df) for n, df in _jobs(spark, sf001).items()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    adaptive = {n: _rows(df) for n, df in _jobs(spark, sf001).items()}
+    assert static == adaptive

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playlake.functions.clean import lenient_int
+from playlake.functions.clean import lenient_int, owner_bounds
 from playlake.functions.dates import parse_date_text
 
 ABBR = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -96,3 +96,32 @@ def test_lenient_int_matches_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(lenient_int(F.col("t")).alias("v")).collect()]
     assert got == [model_int(t) for t in texts]
+
+
+def model_owners(t):
+    pieces = t.replace(" ", "").replace(",", "").split("..")
+
+    def bound(p):
+        if not re.fullmatch(r"[+-]?[0-9]+", p):
+            return None
+        v = int(p)
+        return v if -(2**31) <= v < 2**31 else None
+
+    return bound(pieces[0]), bound(pieces[1]) if len(pieces) > 1 else None
+
+
+owner_texts = st.one_of(
+    st.builds(lambda a, b, sep: f"{a:,}{sep}{b:,}", st.integers(0, 2**33), st.integers(0, 2**33),
+              st.sampled_from([" .. ", "..", " ... ", " .. .. "])),
+    st.builds(lambda a: f"{a:,}", st.integers(-10, 2**32)),
+    st.text(" ,.0123456789N/A+-", max_size=12),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(owner_texts, min_size=50, max_size=200))
+def test_owner_bounds_match_model(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    low, high = owner_bounds(F.col("t"))
+    got = [(r.a, r.b) for r in df.select(low.alias("a"), high.alias("b")).collect()]
+    assert got == [model_owners(t) for t in texts]
