@@ -173,6 +173,8 @@ def incremental_fetch(
     endpoint) that the transport reads. Returns per endpoint: requested,
     ok, failed and retried ids, and the landing files written.
     """
+    if listing.isEmpty():
+        raise ValueError("no app list has been loaded: nothing to plan the fetch from")
     prepare = prepare_requests or (lambda df: df)
     details = plan_detail_requests(listing, store, details_url).withColumn("endpoint", F.lit("appdetails"))
     detail_outcomes = _fetch_once(spark, prepare(details), "appdetails", folder, fetch_options)

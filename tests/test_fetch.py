@@ -52,3 +52,17 @@ def test_incremental_fetch_requests_only_unresolved_ids(spark, sf001):
     assert summary["stats"].requested == expected_stats
     landed = spark.read.text(f"{folder}/landing").where(F.col("value").isNotNull()).count()
     assert landed == summary["appdetails"].ok + summary["stats"].ok
+
+
+def test_incremental_fetch_needs_an_app_list(spark, sf001):
+    lake = Lake(sf001)
+    empty = lake.read(spark, "app_listing").limit(0)
+    try:
+        fetch.incremental_fetch(
+            spark, empty, lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"),
+            work_folder(spark, "fetch-test"), transport=lambda request, attempt: (None, None),
+        )
+    except ValueError as err:
+        assert "app list" in str(err)
+    else:
+        raise AssertionError("a fetch without an app list was planned")
