@@ -56,7 +56,7 @@ def test_incremental_fetch_requests_only_unresolved_ids(spark, sf001):
 
 def test_incremental_fetch_needs_an_app_list(spark, sf001):
     lake = Lake(sf001)
-    empty = lake.read(spark, "app_listing").limit(0)
+    empty = lake.read(spark, "app_listing").where(F.lit(False))
     try:
         fetch.incremental_fetch(
             spark, empty, lake.read(spark, "store_responses"), lake.read(spark, "stats_responses"),
