@@ -19,7 +19,7 @@ from playlake.plans.refined import (
     latest_stats,
     winning_answers,
 )
-from playlake.sinks.tables import app_bucket, overwrite_keyed, replace_buckets
+from playlake.sinks.tables import APP_BUCKETS, app_bucket, overwrite_keyed, recorded_buckets, replace_buckets
 
 
 def app_state(winners: DataFrame, stats_latest: DataFrame) -> DataFrame:
@@ -28,10 +28,16 @@ def app_state(winners: DataFrame, stats_latest: DataFrame) -> DataFrame:
     return joined.select(*APP_DETAILS_COLUMNS, "key_number")
 
 
+def _buckets(spark: SparkSession, path: str) -> int:
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return recorded_buckets(spark, folder, name.removesuffix(".parquet"), APP_BUCKETS)
+
+
 def build_app_table(store: DataFrame, stats: DataFrame, rates: DataFrame, path: str) -> None:
     """Write the keyed app table built from the given loads."""
     winners = winning_answers(clean_store_answers(store, rates))
-    overwrite_keyed(app_state(winners, latest_stats(stats)), path, "app_id")
+    buckets = _buckets(store.sparkSession, path)
+    overwrite_keyed(app_state(winners, latest_stats(stats)), path, "app_id", buckets)
 
 
 def merge_app_table(
@@ -49,9 +55,10 @@ def merge_app_table(
     has newer statistics keeps its store columns and takes the latest
     statistics over all loads.
     """
+    buckets = _buckets(spark, path)
     stats_latest = latest_stats(all_stats)
     fresh = winning_answers(clean_store_answers(new_store, rates))
-    stored_schema = app_state(fresh, stats_latest).withColumn("bucket", app_bucket(F.col("app_id"))).schema
+    stored_schema = app_state(fresh, stats_latest).withColumn("bucket", app_bucket(F.col("app_id"), buckets)).schema
     # With its schema given, a table built from no loads at all reads as empty.
     current = spark.read.schema(stored_schema).parquet(path)
     restats_ids = new_stats.select(F.col("appid").alias("key_number")).where(F.col("key_number").isNotNull()).distinct()
@@ -61,7 +68,7 @@ def merge_app_table(
         .select("key_number", *STORE_SIDE_COLUMNS)
     )
     changed = app_state(fresh.select("key_number", *STORE_SIDE_COLUMNS).unionByName(restated), stats_latest)
-    changed = changed.withColumn("bucket", app_bucket(F.col("app_id")))
+    changed = changed.withColumn("bucket", app_bucket(F.col("app_id"), buckets))
     touched = changed.select("bucket").distinct()
     kept = current.join(touched, "bucket", "left_semi").join(changed.select("app_id"), "app_id", "left_anti")
     # Cut the lineage before the table it was read from is overwritten.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.plans.fetch import attempt_outcome
-from playlake.sinks.tables import app_bucket, create_if_missing, replace_keys
+from playlake.sinks.tables import APP_BUCKETS, app_bucket, create_if_missing, recorded_buckets, replace_keys
 from playlake.streaming.refined import table_stream
 
 OUTCOME_COLUMNS = ["endpoint", "appid", "attempts", "retries", "final_attempt", "final_status", "outcome"]
@@ -40,12 +40,13 @@ def outcome_updates(log: DataFrame) -> DataFrame:
 def stream_fetch_outcomes(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``out``/fetch_outcomes current from fetch-log files arriving in ``source``."""
     table = f"{out}/fetch_outcomes.parquet"
+    buckets = recorded_buckets(spark, out, "fetch_outcomes", APP_BUCKETS)
     updates = outcome_updates(table_stream(spark, source, "fetch_log", files_per_batch))
-    schema = updates.withColumn("bucket", app_bucket(F.col("appid"))).schema
+    schema = updates.withColumn("bucket", app_bucket(F.col("appid"), buckets)).schema
     create_if_missing(spark, schema, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, batch.withColumn("bucket", app_bucket(F.col("appid"))), table, ["endpoint", "appid"])
+        replace_keys(spark, batch.withColumn("bucket", app_bucket(F.col("appid"), buckets)), table, ["endpoint", "appid"])
 
     query = (
         updates.writeStream.outputMode("update")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake, work_folder
 from playlake.plans import fetch, ingest, refined
+from playlake.sinks.tables import recorded_buckets
 from playlake.streaming import fetch as streaming_fetch
 from playlake.streaming import ingest as streaming_ingest
 from playlake.streaming import refined as streaming_refined
@@ -159,14 +160,15 @@ def test_history_stream_with_compaction_each_batch(spark, sf001):
 
 def test_bucket_count_is_fixed_per_table(spark):
     out = work_folder(spark, "layout")
-    assert streaming_refined.table_buckets(spark, out, 32) == 32
-    assert streaming_refined.table_buckets(spark, out, 32) == 32
+    assert recorded_buckets(spark, out, "t", 32) == 32
+    assert recorded_buckets(spark, out, "t", 32) == 32
     try:
-        streaming_refined.table_buckets(spark, out, 64)
+        recorded_buckets(spark, out, "t", 64)
     except ValueError:
         pass
     else:
         raise AssertionError("a different bucket count was accepted for an existing table")
+    assert recorded_buckets(spark, out, "other", 64) == 64
 
 
 def test_landing_folder_stream_equals_batch_ingest(spark, sf001):
