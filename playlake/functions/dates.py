@@ -50,9 +50,13 @@ def _num(text: Column, shape: str, group: int) -> Column:
     return _part(text, shape, group).try_cast("int")
 
 
-def _stamp(year: Column, month: Column, day: Column, hour: Column | None = None, minute: Column | None = None) -> Column:
+def _stamp(
+    year: Column, month: Column, day: Column, hour: Column | None = None, minute: Column | None = None
+) -> Column:
     zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour if hour is not None else zero, minute if minute is not None else zero, zero)
+    hour = hour if hour is not None else zero
+    minute = minute if minute is not None else zero
+    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, zero)
     # Year 0 is a valid proleptic year for Spark but not a calendar year here.
     return F.when(year != 0, ts)
 
