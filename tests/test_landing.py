@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.plans import ingest
 from playlake.plans.landing import cap_inputs, landing_file_report, sample_head
+from playlake.plans.operators_view import explode_app_map
 from playlake.sources import archives, landing
 
 STAMP = dt.datetime(2025, 9, 1, 3, 15)
@@ -110,3 +111,27 @@ def test_landing_report_marks_unreadable_files(spark):
         "bad.zip": ("zip", False, 0),
         "README.txt": ("other", False, 0),
     }
+
+
+def test_zip_json_records_keep_json_text(spark):
+    member = b'[{"Date": "2020-07-01", "Finalprice": 0.0, "Discount": 25, "Note": null, "Tags": [1, 2]}, {"Date": "x"}]'
+    files = _files(spark, [("price_archive.zip", _zip([("prices/5.json", member), ("prices/6.json", b"[1, ")]))])
+    rows = sorted((r.member, r.position, r.record) for r in archives.scan_zip_json(files).collect())
+    assert rows == [
+        ("prices/5.json", 0, {"Date": '"2020-07-01"', "Finalprice": "0.0", "Discount": "25", "Note": "null", "Tags": "[1,2]"}),
+        ("prices/5.json", 1, {"Date": '"x"'}),
+    ]
+
+
+def test_app_list_rows_keep_repeats(spark):
+    apps = b'{"applist": {"apps": [{"appid": 1, "name": ""}, {"appid": 2, "name": " Pad "}, {"appid": 1, "name": "x"}]}}'
+    files = _files(spark, [("applist.json", apps), ("other.json", b'{"apps": []}')])
+    rows = sorted((r.appid, r.name) for r in landing.unnest_app_list(files).collect())
+    assert rows == [(1, ""), (1, "x"), (2, " Pad ")]
+
+
+def test_store_batch_keys_explode(spark):
+    batch = b'[{"10": {"success": true, "data": {"store_appid": 10}}}, {"11": {"success": false}}, {"12": {}}]'
+    files = _files(spark, [("store_details/batch-0000.json", batch), ("store_details/cut.json", b"[{")])
+    rows = sorted((r.position, r.app_key, r.success) for r in explode_app_map(files).collect())
+    assert rows == [(0, "10", True), (1, "11", False), (2, "12", None)]

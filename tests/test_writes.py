@@ -1,5 +1,6 @@
 """Laws of the jobs that write tables: replays, merges and refreshes."""
 
+import json
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from playlake import jobs
 from playlake.lake import Lake, work_folder
 from playlake.plans import analytics, ingest, merge, refined
 from playlake.plans import fetch as fetch_plans
+from playlake.sinks import bulk
 from playlake.sinks import landing as landing_sink
 from playlake.sources import landing
 from tests.compare import normalize
@@ -115,3 +117,40 @@ def test_landing_folder_ingest_equals_table_ingest(spark, sf001):
     assert got == want
     for name in ingest.RAW_ORDER:
         assert _rows(from_folder.read(spark, name)) == _rows(from_table.read(spark, name)), name
+
+
+def test_bulk_export_round_trip(spark, sf001):
+    out = work_folder(spark, "bulk-test")
+    refined_lake = Lake(f"{out}/refined")
+    refined.refresh_refined(spark, Lake(sf001), refined_lake)
+    apps = refined_lake.read_any(spark, "app_details").drop("bucket")
+    prices = refined_lake.read_any(spark, "price_history")
+    report = bulk.export_bulk_documents(spark, {"app_details": (apps, "app_id"), "price_history": (prices, None)}, f"{out}/bulk")
+    files = report.collect()
+    for r in files:
+        assert 1 <= r.documents <= 1000 and r.bytes <= 1 << 20
+        with open(r.file.removeprefix("file://").removeprefix("file:"), encoding="utf-8") as f:
+            lines = f.read().split("\n")
+        assert lines[-1] == "" and len(lines) - 1 == 2 * r.documents
+        for action, doc in zip(lines[0:-1:2], lines[1:-1:2]):
+            meta = json.loads(action)["index"]
+            assert meta["_index"] == r.index_name
+            if r.index_name == "app_details":
+                assert meta["_id"] == str(json.loads(doc)["app_id"])
+    per_index = {}
+    for r in files:
+        per_index[r.index_name] = per_index.get(r.index_name, 0) + r.documents
+    assert per_index == {"app_details": apps.count(), "price_history": prices.count()}
+    first = json.loads(open(files[0].file.removeprefix("file://").removeprefix("file:"), encoding="utf-8").read().split("\n")[1])
+    assert set(first) == set(apps.columns if files[0].index_name == "app_details" else prices.columns)
+
+
+def test_step_views_agree_with_the_jobs(spark, sf001):
+    stats_of = {r.app_id: (r.positives_reviews, r.min_owners) for r in jobs.app_details(spark, sf001).collect()}
+    joined = {r.app_id: (r.positives_reviews, r.min_owners) for r in jobs.join_app_stats(spark, sf001).collect()}
+    assert joined == stats_of
+    players = jobs.scan_zip_csv(spark, sf001).where(F.col("path").rlike("players_"))
+    assert jobs.union_sources(spark, sf001).agg(F.sum("rows")).first()[0] == players.count()
+    stamped = jobs.stamp_load(spark, sf001)
+    assert stamped.count() == jobs.unnest_app_list(spark, sf001).count()
+    assert {r.timestamp for r in stamped.select("timestamp").distinct().collect()} == {jobs.LOAD_STAMP}
