@@ -77,12 +77,20 @@ def date_shape(text: Column) -> Column:
     return expr.otherwise(F.lit("other"))
 
 
+def _at(text: Column, start: int, length: int) -> Column:
+    """Digits at a fixed position, for shapes whose whole-text pattern has already matched."""
+    return F.substring(text, start, length).try_cast("int")
+
+
 def parse_date_text(text: Column) -> Column:
-    """Parse a date text of any accepted shape into ``timestamp_ntz`` (NULL otherwise)."""
-    s = "iso_date"
-    iso_date = _stamp(_num(text, s, 1), _num(text, s, 2), _num(text, s, 3))
-    s = "iso_minute"
-    iso_minute = _stamp(_num(text, s, 1), _num(text, s, 2), _num(text, s, 3), _num(text, s, 4), _num(text, s, 5))
+    """Parse a date text of any accepted shape into ``timestamp_ntz`` (NULL otherwise).
+
+    The fixed-width shapes (the archives' daily dates and minute times, the
+    quarters and years) take their parts by position once their pattern has
+    matched; only the shapes with month names extract by pattern.
+    """
+    iso_date = _stamp(_at(text, 1, 4), _at(text, 6, 2), _at(text, 9, 2))
+    iso_minute = _stamp(_at(text, 1, 4), _at(text, 6, 2), _at(text, 9, 2), _at(text, 12, 2), _at(text, 15, 2))
     s = "day_month_year"
     day_month_year = _stamp(_num(text, s, 3), _month_number(_part(text, s, 2), MONTH_ABBREVIATIONS), _num(text, s, 1))
     s = "month_day_year"
@@ -91,10 +99,8 @@ def parse_date_text(text: Column) -> Column:
     short_month_year = _stamp(_num(text, s, 2), _month_number(_part(text, s, 1), MONTH_ABBREVIATIONS), F.lit(1))
     s = "full_month_year"
     full_month_year = _stamp(_num(text, s, 2), _month_number(_part(text, s, 1), MONTH_NAMES), F.lit(1))
-    s = "quarter"
-    quarter = _stamp(_num(text, s, 2), _num(text, s, 1) * 3 - 2, F.lit(1))
-    s = "year"
-    year = _stamp(_num(text, s, 1), F.lit(1), F.lit(1))
+    quarter = _stamp(_at(text, 4, 4), _at(text, 2, 1) * 3 - 2, F.lit(1))
+    year = _stamp(_at(text, 1, 4), F.lit(1), F.lit(1))
     by_shape = {
         "iso_date": iso_date,
         "iso_minute": iso_minute,
