@@ -430,6 +430,16 @@ def store_price_changes(spark: SparkSession, root: str, since: str = AUDIT_STAMP
     return spark.read.parquet(out)
 
 
+def stats_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's statistics per load, as a time series."""
+    return analytics.stats_history(Lake(root).read(spark, "stats_responses"))
+
+
+def release_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Apps per release month and type in the app dimension."""
+    return analytics.release_calendar(_app_details(spark, Lake(root)))
+
+
 # Streaming versions: each reads its tables from ``root`` as arriving files,
 # runs until everything available is processed, and returns the table it keeps.
 
