@@ -187,3 +187,36 @@ def test_landing_folder_stream_equals_batch_ingest(spark, sf001):
     got_rows = {(r.table_name, r.timestamp): r.rows_added for r in got.collect()}
     want_rows = {(r.table_name, "20250901031500"): r.rows_added for r in want.collect() if r.rows_added}
     assert got_rows == want_rows
+
+
+def test_landing_stream_restart_neither_skips_nor_repeats(spark, sf001):
+    staged = work_folder(spark, "staged")
+    os.makedirs(staged)
+    parts = _split(sf001, "landing_files", staged, 4, 9)
+    source = work_folder(spark, "arrivals")
+    os.makedirs(source)
+    run = work_folder(spark, "s")
+
+    def arrive(paths):
+        for path in paths:
+            os.replace(path, os.path.join(source, os.path.basename(path)))
+
+    def run_stream():
+        return streaming_ingest.stream_ingest_landing(
+            spark, source, Lake(f"{run}/raw"), f"{run}/cp", f"{run}/reports", glob="landing_files*.parquet"
+        )
+
+    arrive(parts[:2])
+    run_stream()
+    # Started again with nothing new: nothing is added twice.
+    again = {(r.table_name, r.timestamp): r.rows_added for r in run_stream().collect()}
+    arrive(parts[2:])
+    final = {(r.table_name, r.timestamp): r.rows_added for r in run_stream().collect()}
+    files = Lake(sf001).read(spark, "landing_files")
+    want = {
+        (r.table_name, "20250901031500"): r.rows_added
+        for r in ingest.ingest_landing(spark, files, Lake(work_folder(spark, "b")), "20250901031500").collect()
+        if r.rows_added
+    }
+    assert final == want
+    assert all(again[k] <= want[k] for k in again)
