@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.plans.refined import (
     APP_DETAILS_COLUMNS,
@@ -47,8 +48,8 @@ def merge_app_table(
     all_stats: DataFrame,
     new_stats: DataFrame,
     rates: DataFrame,
-) -> None:
-    """Upsert the loads in ``new_store``/``new_stats`` into the app table at ``path``.
+) -> T.StructType:
+    """Upsert the loads in ``new_store``/``new_stats`` into the app table at ``path``; returns its schema.
 
     Newer loads always carry greater stamps, so an app with a newer valid
     answer takes its winner from the newer answers alone; an app whose key
@@ -74,10 +75,11 @@ def merge_app_table(
     # Cut the lineage before the table it was read from is overwritten.
     merged = kept.unionByName(changed).checkpoint()
     replace_buckets(merged, path)
+    return stored_schema
 
 
-def read_app_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*APP_DETAILS_COLUMNS)
+def read_app_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*APP_DETAILS_COLUMNS)
 
 
 def merge_app_details(
@@ -85,7 +87,7 @@ def merge_app_details(
 ) -> DataFrame:
     """Build the app table from loads before ``since``, then merge the later loads into it."""
     build_app_table(store.where(F.col("timestamp") < since), stats.where(F.col("timestamp") < since), rates, path)
-    merge_app_table(
+    schema = merge_app_table(
         spark, path, store.where(F.col("timestamp") >= since), stats, stats.where(F.col("timestamp") >= since), rates
     )
-    return read_app_table(spark, path)
+    return read_app_table(spark, path, schema)

@@ -154,3 +154,12 @@ def test_step_views_agree_with_the_jobs(spark, sf001):
     stamped = jobs.stamp_load(spark, sf001)
     assert stamped.count() == jobs.unnest_app_list(spark, sf001).count()
     assert {r.timestamp for r in stamped.select("timestamp").distinct().collect()} == {jobs.LOAD_STAMP}
+
+
+def test_merge_with_no_loads_at_all_is_empty(spark, sf001):
+    lake = Lake(sf001)
+    store, stats, rates = (lake.read(spark, n) for n in ("store_responses", "stats_responses", "currency_rates"))
+    nothing = F.lit(False)
+    path = f"{work_folder(spark, 'merge-test')}/app_details.parquet"
+    merged = merge.merge_app_details(spark, store.where(nothing), stats.where(nothing), rates, path, "20240101000000")
+    assert merged.count() == 0 and merged.columns == refined.APP_DETAILS_COLUMNS
