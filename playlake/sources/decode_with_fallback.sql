@@ -6,9 +6,9 @@ WITH f AS (
 ),
 t AS (
     SELECT path, utf8,
-           coalesce(utf8, array_to_string(
+           CASE WHEN utf8 IS NOT NULL THEN utf8 ELSE array_to_string(
                [chr(CAST('0x' || substr(hex(content), 2 * i + 1, 2) AS INTEGER)) FOR i IN range(octet_length(content))],
-               '')) AS text
+               '') END AS text
     FROM f
 )
 SELECT path, CASE WHEN utf8 IS NOT NULL THEN 'utf-8' ELSE 'latin-1' END AS encoding,

@@ -1,8 +1,8 @@
 -- One row per listed app of every landed app list, repeats kept.
 WITH f AS (
-    SELECT path, coalesce(try(decode(content)), array_to_string(
+    SELECT path, CASE WHEN try(decode(content)) IS NOT NULL THEN try(decode(content)) ELSE array_to_string(
                [chr(CAST('0x' || substr(hex(content), 2 * i + 1, 2) AS INTEGER)) FOR i IN range(octet_length(content))],
-               '')) AS text
+               '') END AS text
     FROM landing_files WHERE suffix(path, 'applist.json')
 ),
 apps AS (
