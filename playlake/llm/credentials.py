@@ -140,6 +140,46 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.sha2("text", 256))
+    found = _found(texts, scope)
+    none = F.expr("array()").cast(found.schema["found"].dataType)
+    return (
+        texts.select("doc_id", "text_key")
+        .join(found, "text_key", "left")
+        .select("doc_id", F.coalesce("found", none).alias("found"))
+    )
+
+
+def redact(docs: DataFrame, text_col: str = "text", scope: int = 400, mark: str = "[secret]") -> DataFrame:
+    """All document rows and columns, with each credential in the text replaced by ``mark``.
+
+    Overlapping spans are replaced together. Texts without credentials and
+    null texts stay as they are.
+    """
+    rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text")).withColumn(
+        "text_key", F.sha2(F.coalesce("text", F.lit("")), 256)
+    )
+    found = _found(rows.select("text_key", F.coalesce("text", F.lit("")).alias("text")), scope)
+    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+
+    def replace(state: Column, span: Column) -> Column:
+        between = F.substring("text", (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        return F.struct(
+            F.when(span["start"] >= state["at"], F.concat(state["done"], between, F.lit(mark)))
+            .otherwise(state["done"])
+            .alias("done"),
+            F.greatest(state["at"], span["finish"]).alias("at"),
+        )
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["done"], F.substring("text", (state["at"] + 1).cast("int"), F.length("text")))
+
+    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(F.aggregate("found", start, replace, finish))
+    columns = [text.alias(c) if c == text_col else F.col("document")[c].alias(c) for c in docs.columns]
+    return rows.join(found, "text_key", "left").select(*columns)
+
+
+def _found(texts: DataFrame, scope: int) -> DataFrame:
+    """The spans of every distinct text that has any: ``text_key`` and ``found``."""
     clear = F.element_at(F.array(*[F.lit(p.clear) for p in PARTS]), F.col("rank") + 1)
     earlier = Window.partitionBy("text_key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max(F.when(F.col("clear"), F.col("finish"))).over(earlier) > F.col("start"), F.lit(False))
@@ -151,7 +191,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .drop("covered")
     )
     kind = F.element_at(F.array(*[F.lit(p.kind) for p in PARTS]), F.col("rank") + 1)
-    found = (
+    return (
         spans.filter("clear")
         .select("text_key", "rank", "start", "finish")
         .unionByName(_linked(spans, scope))
@@ -159,12 +199,6 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_list("span")).alias("found"))
     )
-    none = F.expr("array()").cast(found.schema["found"].dataType)
-    return (
-        texts.select("doc_id", "text_key")
-        .join(found, "text_key", "left")
-        .select("doc_id", F.coalesce("found", none).alias("found"))
-    )
 
 
 def span_text(spans: Column) -> Column:

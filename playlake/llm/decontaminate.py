@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from playlake.llm.words import labelled, shingles, word_hashes
 
@@ -213,6 +214,29 @@ def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _indexes(items: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[ItemIndex, list]]:
+    """One index per shard of the items, with the items' ids."""
+    known = items.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text")).filter("text is not null")
+    item_type = known.schema["item_id"].dataType.simpleString()
+    known = known.mapInArrow(_item_terms, f"item_id {item_type}, text string, terms array<long>").filter(
+        F.size("terms") > 0
+    )
+    total = known.agg(F.count("*").alias("n"), F.sum(F.size("terms")).alias("words")).first()
+    if not total["n"]:
+        return
+    shards = math.ceil(total["words"] / SHARD_WORDS)
+    known = known.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    seen = known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    idf = F.log(1 + (total["n"] - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    for shard in range(shards):
+        part = known.filter(F.col("shard") == shard)
+        own = part.select(F.explode("terms").alias("term")).distinct()
+        weights = {r["term"]: r["idf"] for r in seen.join(own, "term").select("term", idf.alias("idf")).collect()}
+        listed = sorted(((r["text"], r["item_id"]) for r in part.select("text", "item_id").collect()), key=str)
+        if listed:
+            yield build_index([t for t, _ in listed], weights, total["words"] / total["n"]), [i for _, i in listed]
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -230,45 +254,45 @@ def find_leaks(
     are not read.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("text is not null")
-    known = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).filter(
-        "text is not null"
-    )
-    doc_type, item_type = (x.schema[0].dataType.simpleString() for x in (rows, known))
-    known = known.mapInArrow(_item_terms, f"item_id {item_type}, text string, terms array<long>").filter(
-        F.size("terms") > 0
-    )
+    doc_type = rows.schema["doc_id"].dataType.simpleString()
+    item_type = items.schema[item_id_col].dataType.simpleString()
     schema = f"doc_id {doc_type}, item_id {item_type}, score double, overlap double, answer_overlap double, at long"
-    total = known.agg(F.count("*").alias("n"), F.sum(F.size("terms")).alias("words")).first()
-    if not total["n"]:
-        return docs.sparkSession.createDataFrame([], schema)
-    shards = math.ceil(total["words"] / SHARD_WORDS)
-    known = known.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
-    seen = known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    idf = F.log(1 + (total["n"] - F.col("count") + 0.5) / (F.col("count") + 0.5))
-
-    def shard_leaks(shard: int) -> DataFrame:
-        part = known.filter(F.col("shard") == shard)
-        own = part.select(F.explode("terms").alias("term")).distinct()
-        weights = {r["term"]: r["idf"] for r in seen.join(own, "term").select("term", idf.alias("idf")).collect()}
-        listed = sorted((r["text"], r["item_id"]) for r in part.select("text", "item_id").collect())
-        index = build_index([t for t, _ in listed], weights, total["words"] / total["n"]) if listed else None
+    leaks = docs.sparkSession.createDataFrame([], schema)
+    arrow = to_arrow_schema(leaks.schema)
 
+    def leaks_of(index: ItemIndex, ids: list) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, hits = batch.column("doc_id"), []
-                for i, text in enumerate(batch.column("text").to_pylist()):
-                    hits += [(i, listed[item][1], *hit) for item, hit in search(plain_words(text), index).items()]
-                columns = list(zip(*hits, strict=True)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(columns[0], pa.int64())), pa.array(columns[1], known_type)]
-                    + [pa.array(c, t) for c, t in zip(columns[2:], [pa.float64()] * 3 + [pa.int64()], strict=True)],
-                    ["doc_id", "item_id", "score", "overlap", "answer_overlap", "at"],
-                )
-
-        return rows.mapInArrow(run, schema) if listed else docs.sparkSession.createDataFrame([], schema)
-
-    known_type = pa.string() if item_type == "string" else pa.int64()
-    leaks = shard_leaks(0)
-    for shard in range(1, shards):
-        leaks = leaks.unionByName(shard_leaks(shard))
+                texts = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
+                hits = [(d, ids[item], *hit) for d, t in texts for item, hit in search(plain_words(t), index).items()]
+                columns = zip(*hits, strict=True) if hits else [[]] * 6
+                arrays = [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, arrow.names)
+
+        return rows.mapInArrow(run, schema)
+
+    for index, ids in _indexes(items, item_id_col, item_text_col):
+        leaks = leaks.unionByName(leaks_of(index, ids))
     return leaks
+
+
+def drop_leaking(
+    docs: DataFrame,
+    items: DataFrame,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """The document rows that hold no test item, with all their columns, judged as in ``find_leaks``."""
+
+    def clean(rows: DataFrame, index: ItemIndex) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column(batch.schema.names.index(text_col)).to_pylist()
+                yield batch.filter(pa.array([t is None or not search(plain_words(t), index) for t in texts], pa.bool_()))
+
+        return rows.mapInArrow(run, rows.schema)
+
+    for index, _ in _indexes(items, item_id_col, item_text_col):
+        docs = clean(docs, index)
+    return docs

@@ -6,10 +6,12 @@ Each takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import credentials, decontaminate, language, near_duplicates, quality_rules, repeats, site_quality, toxicity, url_rules
+from playlake.llm import credentials, decontaminate, language, near_duplicates, pieces, quality_rules, repeats, site_quality, toxicity, url_rules
 
 # Rules for page addresses: host, path, verdict.
 URL_RULES = [
@@ -107,3 +109,24 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The piece ids of each document, their number, and whether decoding gives the text back.
+
+    The model is ``piece_bpe_32k.model`` in the folder that the environment
+    variable TOKENIZER_DIR names, unless ``model_path`` names another.
+    """
+    model = pieces.load_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
+    return pieces.encode(docs, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        (pieces.decode(F.col("ids"), model) == text).alias("restored"),
+        "ids",
+    )
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text again."""
+    return encoded_documents(_table(spark, root, "documents"))

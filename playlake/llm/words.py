@@ -38,13 +38,10 @@ def _slices(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def _hashes(data: bytes) -> np.ndarray:
-    codes = np.frombuffer(data, dtype=np.uint8)
-    turns = np.diff(_IS_SPACE[codes].view(np.int8), prepend=1, append=1)
-    starts, ends = np.flatnonzero(turns == -1), np.flatnonzero(turns == 1)
+def span_hashes(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    sizes = ends - starts
     firsts = np.cumsum(sizes) - sizes
     places = np.arange(firsts[-1] + sizes[-1]) - np.repeat(firsts, sizes)
     powers = np.cumprod(np.full(sizes.max(), _BASE, dtype=np.uint64))
@@ -52,6 +49,13 @@ def _hashes(data: bytes) -> np.ndarray:
     return mix(np.add.reduceat(_BYTE[letters] * powers[places], firsts))
 
 
+def _hashes(data: bytes) -> np.ndarray:
+    codes = np.frombuffer(data, dtype=np.uint8)
+    turns = np.diff(_IS_SPACE[codes].view(np.int8), prepend=1, append=1)
+    starts, ends = np.flatnonzero(turns == -1), np.flatnonzero(turns == 1)
+    return span_hashes(codes, starts, ends - starts)
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash of each word of UTF-8 text, in order; words lie between ASCII white space."""
     parts = [_hashes(piece) for piece in _slices(data)]
