@@ -71,14 +71,14 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [ngram_counts(text) for text in batch.column("text").to_pylist()]
-        rows = [np.flatnonzero(c).astype(np.int32) for c in counts]
+        buckets, counts = [], []
+        for text in batch.column("text").to_pylist():
+            dense = ngram_counts(text)
+            rows = np.flatnonzero(dense)
+            buckets.append(rows.astype(np.int32).tobytes())
+            counts.append(dense[rows].astype(np.int32).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("lang"),
-                pa.array([r.tobytes() for r in rows]),
-                pa.array([c[r].astype(np.int32).tobytes() for c, r in zip(counts, rows, strict=True)]),
-            ],
+            [batch.column("lang"), pa.array(buckets, pa.binary()), pa.array(counts, pa.binary())],
             ["lang", "buckets", "counts"],
         )
 
