@@ -107,7 +107,8 @@ def fit(
     known = known.filter(F.col("label").isin(0, 1))
     counts = (
         rows.join(known, "doc_id")
-        .select("label", F.posexplode("bins").alias("measure", "bin"))
+        # The outer form, as the other one would add a filter that measures every text twice.
+        .select("label", F.posexplode_outer("bins").alias("measure", "bin"))
         .groupBy("label", "measure", "bin")
         .count()
         .collect()
