@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import credentials, decontaminate, language, near_duplicates, pieces, quality_rules, repeats, site_quality, toxicity, url_rules
+from playlake.llm import (
+    credentials,
+    decontaminate,
+    language,
+    near_duplicates,
+    pieces,
+    quality_rules,
+    repeats,
+    site_quality,
+    toxicity,
+    url_rules,
+)
 
 # Rules for page addresses: host, path, verdict.
 URL_RULES = [
