@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.clean import whole_number
+from playlake.functions.documents import is_json_document
 from playlake.sinks.landing import append_landing
 from playlake.sources.http import fetch_by_key
 
@@ -69,9 +70,8 @@ def pending_stats_ids(store: DataFrame, stats: DataFrame) -> DataFrame:
 
 def attempt_outcome(status: Column, body: Column) -> Column:
     """'ok' for a 200 with one valid JSON document, 'retry' for a 429, 'failed' otherwise."""
-    valid_json = body.isNotNull() & F.try_parse_json(body).isNotNull()
     return (
-        F.when((status == 200) & valid_json, F.lit("ok"))
+        F.when((status == 200) & is_json_document(body), F.lit("ok"))
         .when(status == 429, F.lit("retry"))
         .otherwise(F.lit("failed"))
     )
@@ -83,11 +83,15 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
 
 
 def route_responses(log: DataFrame) -> DataFrame:
-    """Each logged attempt classified as 'ok', 'retry' or 'failed'."""
-    return distinct_attempts(log).select(
+    """Each logged attempt classified as 'ok', 'retry' or 'failed'.
+
+    Bodies are judged where they are read, so copies are removed from narrow rows.
+    """
+    routed = log.select(
         "request_id", "endpoint", "appid", "attempt", "status",
         attempt_outcome(F.col("status"), F.col("body")).alias("outcome"),
     )
+    return distinct_attempts(routed)
 
 
 def final_fetch_outcomes(log: DataFrame) -> DataFrame:
@@ -127,10 +131,8 @@ def fetch_status_counts(outcomes: DataFrame) -> DataFrame:
 
 def kept_responses(log: DataFrame) -> DataFrame:
     """(request_id, endpoint, body) of every distinct logged attempt whose outcome is 'ok'."""
-    attempts = distinct_attempts(log)
-    return attempts.where(attempt_outcome(F.col("status"), F.col("body")) == "ok").select(
-        "request_id", "endpoint", "body"
-    )
+    kept = log.where(attempt_outcome(F.col("status"), F.col("body")) == "ok")
+    return distinct_attempts(kept.select("request_id", "endpoint", "body"))
 
 
 STATS_URL = "https://stats.api.example/?request=appdetails&appid={}"
@@ -141,7 +143,7 @@ _ANSWER_TYPES = "map<string, struct<success: boolean, data: struct<type: string>
 
 def fetched_games(outcomes: DataFrame) -> DataFrame:
     """Ids whose fetched store answer succeeded with type 'game' (distinct)."""
-    kept = outcomes.where((F.col("status") == 200) & F.try_parse_json("body").isNotNull())
+    kept = outcomes.where((F.col("status") == 200) & is_json_document(F.col("body")))
     answers = kept.select(F.explode(F.from_json("body", _ANSWER_TYPES)).alias("app_key", "answer"))
     games = answers.where(F.col("answer.success") & (F.col("answer.data.type") == "game"))
     return games.select(whole_number(F.col("app_key")).alias("appid")).where(F.col("appid").isNotNull()).distinct()

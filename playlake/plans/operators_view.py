@@ -83,8 +83,8 @@ def nan_to_null_counts(players: DataFrame) -> DataFrame:
 
 
 def games_only(store: DataFrame) -> DataFrame:
-    """Stored answers (keyed by a whole number) whose type is exactly 'game': (appid), repeats kept."""
-    return fetch.fetched_app_types(store).where(F.col("type") == "game").select("appid")
+    """Successful stored answers (keyed by a whole number) whose type is exactly 'game': (appid), repeats kept."""
+    return fetch.fetched_app_types(store.where("success")).where(F.col("type") == "game").select("appid")
 
 
 def request_urls(store: DataFrame, stats: DataFrame, template: str = fetch.STATS_URL) -> DataFrame:
@@ -105,10 +105,11 @@ def join_app_stats(store: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def union_sources(files: DataFrame) -> DataFrame:
-    """Rows of both player-count archives as one bag: data lines per (archive, member)."""
+    """Rows of both player-count archives as one bag: CSV data lines and JSON records per (archive, member)."""
     players = files.where(F.col("path").rlike(r"/players_[^/]*\.zip$"))
-    lines = archives.archive_csv_lines(players)
-    return lines.groupBy(F.substring_index("path", "/", -1).alias("archive"), "member").agg(
+    records = archives.json_member_records(archives.archive_entries(players))
+    rows = archives.archive_csv_lines(players).select("path", "member").unionAll(records.select("path", "member"))
+    return rows.groupBy(F.substring_index("path", "/", -1).alias("archive"), "member").agg(
         F.count(F.lit(1)).alias("rows")
     )
 

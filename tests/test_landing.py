@@ -9,9 +9,11 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from playlake.functions.documents import is_json_document
 from playlake.plans import ingest
 from playlake.plans.landing import cap_inputs, landing_file_report, sample_head
 from playlake.plans.operators_view import explode_app_map
+from playlake.sinks.landing import append_landing, batch_fingerprint
 from playlake.sources import archives, landing
 
 STAMP = dt.datetime(2025, 9, 1, 3, 15)
@@ -135,3 +137,47 @@ def test_store_batch_keys_explode(spark):
     files = _files(spark, [("store_details/batch-0000.json", batch), ("store_details/cut.json", b"[{")])
     rows = sorted((r.position, r.app_key, r.success) for r in explode_app_map(files).collect())
     assert rows == [(0, "10", True), (1, "11", False), (2, "12", None)]
+
+
+def test_only_whole_json_documents_count(spark):
+    texts = {
+        '[{"a":1}] garbage': False, '{"a":1}{"b":2}': False, '{"a":1,"a":2}': True, "[]": True, " null\n": True, "": False,
+        '[{"a":1}': False, '{"a":1}\n{"a":2}': False, '"text"': True, "1.5": True, '{"a":1},{"b":2}': False, "[1,2]": True,
+    }
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string")
+    got = {r.text: r.ok for r in df.select("text", is_json_document(F.col("text")).alias("ok")).collect()}
+    assert got == {**texts, None: False}
+
+
+def test_text_elements_have_no_keys(spark):
+    files = _files(spark, [("a.json", b'["{\\"x\\":1}", {"y": 2}, 3]')])
+    rows = landing.scan_json_documents(files).orderBy("position").collect()
+    assert [r["keys"] for r in rows] == [[], ["y"], []]
+
+
+def test_damaged_members_and_empty_archives_do_not_stop_a_scan(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("d/1.csv", b"Time,Playercount\n" + bytes(range(48, 58)) * 200)
+        zf.writestr("d/2.csv", b"Time,Playercount\n2020-01-01 00:00,5\n")
+    damaged = bytearray(buffer.getvalue())
+    damaged[37:60] = b"\xff" * 23  # deliberately breaks the first member's compressed data
+    files = _files(spark, [("players_1.zip", bytes(damaged)), ("players_2.zip", _zip([])), ("players_3.zip", b"no archive")])
+    assert [r.member for r in archives.scan_zip_csv(files).collect()] == ["d/2.csv"]
+    audit = {r.path[-5:-4]: (r.entries, r.successes, r.failures) for r in archives.archive_ingest_audit(files).collect()}
+    assert audit == {"1": (2, 1, 1), "2": (0, 0, 0), "3": (0, 0, 0)}
+
+
+def test_csv_files_of_any_width(spark):
+    header = ",".join([f"c{i}" for i in range(30)] + ["appid", "name"])
+    line = ",".join(["x"] * 30 + ["7", '"A ""quoted"", name"'])
+    row = landing.scan_csv(_files(spark, [("archive_apps.csv", f"{header}\n{line}\n".encode())])).first()
+    assert (row.appid, row.name, row.price) == (7, 'A "quoted", name', None)
+
+
+def test_a_half_written_landing_folder_is_written_anew(spark, tmp_path):
+    kept = spark.createDataFrame([(1, "stats", '{\n "a": 1\n}'), (2, "stats", '{"a":2}')], "request_id long, endpoint string, body string")
+    folder = tmp_path / f"fetch-{batch_fingerprint(kept, 'request_id')}" / "endpoint=stats"
+    folder.mkdir(parents=True)
+    for _ in range(2):
+        assert append_landing(spark, kept, str(tmp_path)).agg(F.sum("records")).first()[0] == 2

@@ -150,7 +150,8 @@ def test_step_views_agree_with_the_jobs(spark, sf001):
     joined = {r.app_id: (r.positives_reviews, r.min_owners) for r in jobs.join_app_stats(spark, sf001).collect()}
     assert joined == stats_of
     players = jobs.scan_zip_csv(spark, sf001).where(F.col("path").rlike("players_"))
-    assert jobs.union_sources(spark, sf001).agg(F.sum("rows")).first()[0] == players.count()
+    records = jobs.scan_zip_json(spark, sf001).where(F.col("path").rlike("players_"))
+    assert jobs.union_sources(spark, sf001).agg(F.sum("rows")).first()[0] == players.count() + records.count()
     stamped = jobs.stamp_load(spark, sf001)
     assert stamped.count() == jobs.unnest_app_list(spark, sf001).count()
     assert {r.timestamp for r in stamped.select("timestamp").distinct().collect()} == {jobs.LOAD_STAMP}
