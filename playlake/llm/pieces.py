@@ -1,7 +1,7 @@
 """Encodes texts as ids of a SentencePiece model, and decodes them, by relational steps.
 
-A text is cut into units (a word with the spaces before it, or a line feed)
-that no piece crosses. Each different unit is encoded once: its substrings,
+A text is cut into units (a word with the spaces before it, the signs from a
+full stop or comma after a letter on, or a line feed) that no piece crosses. Each different unit is encoded once: its substrings,
 bounded by the longest piece, are joined to the piece table, and the lattice
 of pieces that comes back is folded by a higher-order function. Models with
 piece probabilities take the likeliest path (Viterbi); merge models, whose
@@ -12,6 +12,7 @@ since the path of the highest sum would not be the model's own encoding.
 from __future__ import annotations
 
 import heapq
+import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,8 @@ from playlake.llm.words import span_hashes
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPACE = "▁"
-UNITS = r"\n| +[^ \n]*|[^ \n]+"
+#: The places where a new unit starts; ``_unit_starts`` finds the same ones in bytes.
+UNIT_EDGES = r"(?<=\n)|(?=\n)|(?<=[^ ])(?= )|(?<=[A-Za-zÀ-ÿ])(?=[.,])"
 LONG_UNIT = 100
 MISSING = -1e12
 #: Units up to this number are sent to the tasks as one dictionary (about 25 bytes each).
@@ -56,20 +58,29 @@ def load_model(path: str) -> PieceModel:
     single = [i for i in range(size) if model.is_byte(i)]
     special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i)} | set(single)
     pieces = [(model.id_to_piece(i), i, model.get_score(i)) for i in range(size) if i not in special]
+    crossing = [p for p, _, _ in pieces if len(p) > 1 and re.search(UNIT_EDGES, p.replace(SPACE, " "))]
+    if crossing:
+        raise ValueError(f"pieces that cross the units of a text: {crossing[:5]}")
     # Merge models number their pieces by rank: whole negative scores.
     merges = all(float(score).is_integer() for _, _, score in pieces)
     return PieceModel(pieces, single if len(single) == 256 else [], model.unk_id(), merges, size)
 
 
 def _merged(edges: str) -> str:
-    """Cuts of a unit after all merges: from every character on, the best merge of two neighbours, the first if equal."""
-    at = "int(array_position(cuts, e.start))"
+    """Cuts of a unit after all merges: from every character on, the best merge of two neighbours, the first if equal.
+
+    A merge removes the cut between its parts, and with it all pieces that begin or end there.
+    """
+    at = "int(array_position(state.cuts, e.start))"
     return f"""
-        aggregate(sequence(2, size), sequence(0, size), (cuts, i) -> element_at(transform(
+        aggregate(sequence(2, size), struct(sequence(0, size) as cuts, {edges} as open), (state, i) -> element_at(transform(
             array(array_max(transform(
-                filter({edges}, e -> {at} > 0 and get(cuts, {at} + 1) = e.finish),
-                e -> struct(e.score, -e.start, get(cuts, {at}) as middle)))),
-            best -> coalesce(array_remove(cuts, best.middle), cuts)), 1))"""
+                filter(state.open, e -> get(state.cuts, {at} + 1) = e.finish),
+                e -> struct(e.score, -e.start, get(state.cuts, {at}) as middle)))),
+            best -> if(best is null, state, struct(
+                array_remove(state.cuts, best.middle) as cuts,
+                filter(state.open, e -> e.start != best.middle and e.finish != best.middle) as open))), 1),
+            state -> state.cuts)"""
 
 
 def _likeliest(edges: str) -> str:
@@ -194,6 +205,10 @@ def _unit_starts(codes: np.ndarray) -> np.ndarray:
     starts = line.copy()
     starts[0] = True
     starts[1:] |= line[:-1] | (space[1:] & ~space[:-1])
+    # Letters of one byte, and those of two bytes from À to ÿ.
+    letter = ((codes | 32) >= 97) & ((codes | 32) <= 122)
+    letter[1:] |= (codes[:-1] == 0xC3) & (codes[1:] >= 0x80)
+    starts[1:] |= letter[:-1] & ((codes[1:] == 46) | (codes[1:] == 44))
     return np.flatnonzero(starts)
 
 
@@ -253,9 +268,10 @@ def encode(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    in_text = F.regexp_extract_all(_prepared(F.col("text")), F.lit(UNITS), F.lit(0))
-    units = texts.select(F.explode(F.array_distinct(in_text)).alias("unit")).distinct()
+    in_text = F.split(_prepared(F.col("text")), UNIT_EDGES, -1)
     path = work_folder(spark, "units")
+    texts.select(F.explode(F.array_distinct(in_text)).alias("unit")).distinct().write.parquet(f"{path}-in-texts")
+    units = spark.read.schema("unit string").parquet(f"{path}-in-texts")
     encode_units(units.filter(F.length("unit") <= LONG_UNIT), model).write.parquet(path)
     _long_units(units.filter(F.length("unit") > LONG_UNIT), model).write.mode("append").parquet(path)
     encoded = spark.read.schema("unit string, ids array<int>").parquet(path)
