@@ -160,8 +160,11 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     """``unit`` and its ``ids`` for distinct units of up to ``LONG_UNIT`` characters."""
     table = units.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double")
     longest = max(len(piece) for piece, _, _ in model.pieces)
+    # Dealt by unit first, the pieces of a unit are grouped where they are found, without a shuffle of the lattice.
+    partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lattice = (
-        units.select("unit", F.length("unit").alias("size"), F.translate("unit", " ", SPACE).alias("spelled"))
+        units.repartition(partitions, "unit")
+        .select("unit", F.length("unit").alias("size"), F.translate("unit", " ", SPACE).alias("spelled"))
         .select("*", F.explode(F.expr("sequence(0, size - 1)")).alias("start"))
         .select("*", F.explode(F.expr(f"sequence(start + 1, least(size, start + {longest}))")).alias("finish"))
         .select("unit", "size", "start", "finish", F.expr("substring(spelled, start + 1, finish - start)").alias("piece"))
