@@ -224,23 +224,30 @@ class UnitDictionary:
     ids: np.ndarray
 
     @staticmethod
-    def of(table: pa.Table) -> UnitDictionary:
-        units = table.column("unit").combine_chunks().cast(pa.large_binary())
-        lists = table.column("ids").combine_chunks().cast(pa.large_list(pa.int32()))
-        edges = np.frombuffer(units.buffers()[1], np.int64)[: len(units) + 1]
-        data = np.frombuffer(units.buffers()[2] or b"", np.uint8)
-        step = 1 << 18
-        hashes = [
-            span_hashes(data, edges[i : i + step + 1][:-1], np.diff(edges[i : i + step + 1]))
-            for i in range(0, len(units), step)
-        ]
-        hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        starts = np.frombuffer(lists.buffers()[1], np.int64)[: len(units) + 1]
-        flat = np.asarray(lists.values)
+    def of(encoded: DataFrame, id_type: type) -> UnitDictionary:
+        """Gather the dictionary; tasks hash the units, so only hashes and ids travel."""
+
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                units = [u.encode() for u in batch.column("unit").to_pylist()]
+                sizes = np.array([len(u) for u in units])
+                hashes = span_hashes(np.frombuffer(b"".join(units), np.uint8), np.cumsum(sizes) - sizes, sizes)
+                ids = batch.column("ids")
+                flat = np.asarray(ids.flatten()).astype(id_type)
+                lengths = np.diff(np.asarray(ids.offsets)).astype(np.int32)
+                arrays = [pa.array([x.tobytes()], pa.binary()) for x in (hashes, lengths, flat)]
+                yield pa.RecordBatch.from_arrays(arrays, ["hashes", "lengths", "ids"])
+
+        rows = encoded.mapInArrow(packed, "hashes binary, lengths binary, ids binary").collect()
+        hashes, lengths, flat = (
+            np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate((np.uint64, np.int32, id_type))
+        )
+        del rows
         order = np.argsort(hashes)
-        sizes = np.diff(starts)[order]
+        sizes = lengths[order]
         ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[:-1][order] - (ends - sizes), sizes)
+        shift = (np.cumsum(lengths) - lengths)[order] - (ends - sizes)
+        places = np.arange(len(flat)) + np.repeat(shift, sizes)
         return UnitDictionary(hashes[order], np.append(0, ends), flat[places])
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -279,7 +286,7 @@ def encode(
     _long_units(units.filter(F.length("unit") > LONG_UNIT), model).write.mode("append").parquet(path)
     encoded = spark.read.schema("unit string, ids array<int>").parquet(path)
     if encoded.count() <= dictionary_units:
-        known = UnitDictionary.of(encoded.toArrow())
+        known = UnitDictionary.of(encoded, np.uint16 if model.size <= 1 << 16 else np.int32)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -287,7 +294,7 @@ def encode(
                     part = batch.slice(at, 500)
                     ids = [known.encode(t) for t in part.column("text").to_pylist()]
                     edges = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids)))
+                    lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).astype(np.int32)))
                     yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "text", "ids"])
 
         id_type = texts.schema["doc_id"].dataType.simpleString()
