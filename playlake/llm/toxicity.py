@@ -35,7 +35,7 @@ SLICE = 1 << 20
 DISGUISES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
-}
+}
 SEPARATORS = ".-_*'~^​"
 ALPHABET = 64
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëìíîïñòóôöùúûüœæåø"
