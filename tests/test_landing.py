@@ -143,7 +143,7 @@ def test_only_whole_json_documents_count(spark):
     texts = {
         '[{"a":1}] garbage': False, '{"a":1}{"b":2}': False, '{"a":1,"a":2}': True, "[]": True, " null\n": True, "": False,
         '[{"a":1}': False, '{"a":1}\n{"a":2}': False, '"text"': True, "1.5": True, '{"a":1},{"b":2}': False, "[1,2]": True,
-    }
+    }
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string")
     got = {r.text: r.ok for r in df.select("text", is_json_document(F.col("text")).alias("ok")).collect()}
     assert got == {**texts, None: False}
