@@ -49,7 +49,7 @@ def model_date(t):
     return None
 
 
-digits = lambda n: st.text("0123456789", min_size=n, max_size=n)
+digits = lambda n: st.text("0123456789", min_size=n, max_size=n)
 month_word = st.sampled_from(ABBR + FULL + ["Sept", "MAY", "Jun", "xyz", "June"]).map(
     lambda w: w.capitalize() if w.islower() else w
 )
