@@ -32,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"
 #: The places where a new unit starts; ``_unit_starts`` finds the same ones in bytes.
 UNIT_EDGES = r"(?<=\n)|(?=\n)|(?<=[^ ])(?= )|(?<=[A-Za-zÀ-ÿ])(?=[.,])"
-LONG_UNIT = 100
+#: Longer units have more cuts than a number has bits, and are encoded one by one.
+LONG_UNIT = 60
 MISSING = -1e12
 #: Units up to this number are sent to the tasks as one dictionary (about 25 bytes each).
 DICTIONARY_UNITS = 10_000_000
@@ -66,35 +67,28 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(pieces, single if len(single) == 256 else [], model.unk_id(), merges, size)
 
 
-def _merged(edges: str) -> str:
-    """Cuts of a unit after all merges: from every character on, the best merge of two neighbours, the first if equal.
+# Cuts of a unit are the set bits of a number. A piece has the bits of its two ``ends`` and
+# of its whole ``span``, and stands in the cuts if both ends are cuts and none lies between.
 
-    A merge removes the cut between its parts, and with it all pieces that begin or end there.
-    """
-    at = "int(array_position(state.cuts, e.start))"
-    return f"""
-        aggregate(sequence(2, size), struct(sequence(0, size) as cuts, {edges} as open), (state, i) -> element_at(transform(
-            array(array_max(transform(
-                filter(state.open, e -> get(state.cuts, {at} + 1) = e.finish),
-                e -> struct(e.score, -e.start, get(state.cuts, {at}) as middle)))),
-            best -> if(best is null, state, struct(
-                array_remove(state.cuts, best.middle) as cuts,
-                filter(state.open, e -> e.start != best.middle and e.finish != best.middle) as open))), 1),
-            state -> state.cuts)"""
-
-
-def _likeliest(edges: str) -> str:
-    """Cuts of a unit on the path with the highest sum of scores; characters without a piece cost more than any."""
-    return f"""
-        aggregate(
-            sequence(1, size),
-            array(struct(0D as total, array(0) as cuts)),
-            (best, i) -> concat(best, array(array_max(transform(
-                concat(filter({edges}, e -> e.finish = i),
-                       array(named_struct('start', i - 1, 'finish', i, 'score', {MISSING}D, 'id', -1))),
-                e -> struct(get(best, e.start).total + e.score as total,
-                            concat(get(best, e.start).cuts, array(i)) as cuts))))),
-            best -> element_at(best, -1).cuts)"""
+#: Cuts after all merges, which remove the cut between two neighbours. A merge model ranks each
+#: piece after its parts, so one pass over the pieces by rank, then from the left, applies them all.
+MERGED = """
+    aggregate(edges, shiftleft(1L, size + 1) - 1L, (cuts, e) ->
+        if(bit_count(cuts & e.span) = 3 and (cuts & e.ends) = e.ends, (cuts & ~e.span) | e.ends, cuts))"""
+
+#: Cuts on the path with the highest sum of scores; characters without a piece cost more than any.
+LIKELIEST = f"""
+    aggregate(
+        sequence(1, size),
+        array(struct(0D as total, 1L as cuts)),
+        (best, i) -> concat(best, array(array_max(transform(
+            concat(transform(filter(edges, e -> (shiftright(e.packed, 24) & 63) = i), e -> struct(
+                       int(shiftright(e.packed, 30) & 63) as start,
+                       element_at(scores, int(shiftright(e.packed, 36)) + 1) as score)),
+                   array(struct(i - 1 as start, {MISSING}D as score))),
+            e -> struct(get(best, e.start).total + e.score as total,
+                        get(best, e.start).cuts | shiftleft(1L, i) as cuts))))),
+        best -> element_at(best, -1).cuts)"""
 
 
 def _cuts_of_long(unit: str, scores: dict[str, float], merges: bool, longest: int) -> list[int]:
@@ -158,25 +152,43 @@ def _long_units(units: DataFrame, model: PieceModel) -> DataFrame:
 
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     """``unit`` and its ``ids`` for distinct units of up to ``LONG_UNIT`` characters."""
-    table = units.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double")
+    spark = units.sparkSession
+    scores = sorted({score for _, _, score in model.pieces}, reverse=True)
+    ranks = {score: rank for rank, score in enumerate(scores)}
+    table = spark.createDataFrame([(p, i, ranks[score]) for p, i, score in model.pieces], "piece string, id long, rank long")
     longest = max(len(piece) for piece, _, _ in model.pieces)
+    # One number for each piece found keeps the grouped lattice small: rank, start, finish and id.
+    packed = F.expr("shiftleft(rank, 36) + shiftleft(bigint(start), 30) + shiftleft(bigint(finish), 24) + id")
     # Dealt by unit first, the pieces of a unit are grouped where they are found, without a shuffle of the lattice.
-    partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lattice = (
         units.repartition(partitions, "unit")
         .select("unit", F.length("unit").alias("size"), F.translate("unit", " ", SPACE).alias("spelled"))
         .select("*", F.explode(F.expr("sequence(0, size - 1)")).alias("start"))
         .select("*", F.explode(F.expr(f"sequence(start + 1, least(size, start + {longest}))")).alias("finish"))
-        .select("unit", "size", "start", "finish", F.expr("substring(spelled, start + 1, finish - start)").alias("piece"))
-        # The piece table is bounded by the model file. The first characters of unknown signs stay, so no unit is lost.
+        .select("unit", "start", "finish", F.expr("substring(spelled, start + 1, finish - start)").alias("piece"))
+        # The piece table is bounded by the model file. The first character stays without a piece, so no unit is lost.
         .join(F.broadcast(table), "piece", "left")
-        .filter("id is not null or finish = start + 1")
-        .groupBy("unit", "size")
-        .agg(F.collect_list(F.struct("start", "finish", "score", "id")).alias("edges"))
-        .withColumn("edges", F.filter("edges", lambda e: e["id"].isNotNull()))
+        .filter("id is not null or finish = 1")
+        .groupBy("unit")
+        .agg(F.sort_array(F.collect_list(packed)).alias("packed"))
+    )
+    start, finish = "int(shiftright(p, 30) & 63)", "int(shiftright(p, 24) & 63)"
+    edges = f"""transform(packed, p -> struct(
+        p as packed,
+        shiftleft(1L, {start}) + shiftleft(1L, {finish}) as ends,
+        shiftleft(1L, {finish} + 1) - shiftleft(1L, {start}) as span))"""
+    spread = lattice.select("unit", F.length("unit").alias("size"), F.expr(edges).alias("edges"))
+    if model.merges:
+        cut = spread.withColumn("cuts", F.expr(MERGED))
+    else:
+        known = F.split(F.lit(",".join(map(repr, scores))), ",").cast("array<double>")
+        cut = spread.withColumn("scores", known).withColumn("cuts", F.expr(LIKELIEST))
+    # The pieces that stand in the cuts, by their start: what is left of the numbers without the rank.
+    standing = "filter(edges, e -> bit_count(cuts & e.span) = 2 and (cuts & e.ends) = e.ends)"
+    found = cut.select(
+        "unit", "size", "cuts", F.expr(f"sort_array(transform({standing}, e -> e.packed & 68719476735))").alias("found")
     )
-    joins = lattice.withColumn("joins", F.filter("edges", lambda e: e["finish"] > e["start"] + 1))
-    cut = joins.withColumn("cuts", F.expr(_merged("joins") if model.merges else _likeliest("edges")))
     byte_ids = F.array(*[F.lit(i) for i in model.bytes or [model.unknown]])
 
     def of_sign(start: Column) -> Column:
@@ -189,13 +201,14 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
             lambda at: F.element_at(byte_ids, F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + 1),
         )
 
-    def of_piece(start: Column, place: Column) -> Column:
-        finish = F.get("cuts", place + 1)
-        found = F.filter("edges", lambda e: (e["start"] == start) & (e["finish"] == finish))
-        return F.when(F.size(found) > 0, F.transform(found, lambda e: e["id"])).otherwise(of_sign(start))
-
-    starts = F.slice("cuts", F.lit(1), F.size("cuts") - 1)
-    return cut.select("unit", F.flatten(F.transform(starts, of_piece)).alias("ids"))
+    alone = F.expr("""filter(sequence(0, size - 1), i ->
+        (shiftright(cuts, i) & 3) = 3 and not exists(found, f -> shiftright(f, 30) = i))""")
+    signs = F.transform(alone, lambda i: F.struct(i.cast("long").alias("start"), of_sign(i).alias("ids")))
+    placed = F.expr("transform(found, f -> struct(shiftright(f, 30) as start, array(int(f & 16777215)) as ids))")
+    mixed = F.flatten(F.transform(F.sort_array(F.concat(placed, signs)), lambda f: f["ids"]))
+    all_found = F.expr("size(found) = bit_count(cuts) - 1")
+    ids = F.when(all_found, F.expr("transform(found, f -> int(f & 16777215))")).otherwise(mixed)
+    return found.select("unit", ids.alias("ids"))
 
 
 def _prepared(text: Column) -> Column:
