@@ -34,6 +34,11 @@ def _app_details(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def _app_columns(spark: SparkSession, lake: Lake, columns: list[str]) -> DataFrame:
+    """A few store-side columns of the app dimension, one row per app, without reading the others."""
+    return refined.winning_answers(refined.clean_store_answers(lake.read(spark, "store_responses"), None), columns)
+
+
 def _price_history(spark: SparkSession, lake: Lake) -> DataFrame:
     return refined.price_history(
         lake.read(spark, "price_points"), lake.read(spark, "store_responses"), lake.read(spark, "currency_rates")
@@ -390,7 +395,7 @@ def discount_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_app_counts(spark: SparkSession, root: str) -> DataFrame:
     """Apps, games and free apps per genre of the app dimension."""
-    return analytics.genre_app_counts(_app_details(spark, Lake(root)))
+    return analytics.genre_app_counts(_app_columns(spark, Lake(root), ["type", "is_free", "genres"]))
 
 
 def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
@@ -437,7 +442,8 @@ def stats_history(spark: SparkSession, root: str) -> DataFrame:
 
 def release_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Apps per release month and type in the app dimension."""
-    return analytics.release_calendar(_app_details(spark, Lake(root)))
+    columns = ["type", "is_free", "is_coming_soon", "release_date"]
+    return analytics.release_calendar(_app_columns(spark, Lake(root), columns))
 
 
 # Streaming versions: each reads its tables from ``root`` as arriving files,

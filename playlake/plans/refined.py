@@ -99,16 +99,17 @@ def latest_stats(stats: DataFrame) -> DataFrame:
     )
 
 
-def winning_answers(cleaned: DataFrame) -> DataFrame:
+def winning_answers(cleaned: DataFrame, columns: list[str] = STORE_SIDE_COLUMNS) -> DataFrame:
     """One cleaned answer per ``app_id`` (the inner store id).
 
     Among an app's answers the latest load wins; within a load, the answer
     whose key equals the app id as text, then the smallest key. Done as two
     map-side-combined aggregations (per load, then per app) so that an app
-    with very many answers never lands whole in one task.
+    with very many answers never lands whole in one task. Only ``columns`` are kept
+    beside the keys, so callers that need few of them read few of them.
     """
     rows = cleaned.where(F.col("app_id").isNotNull())
-    payload = F.struct(*[F.col(c) for c in ["app_key", "key_number", *STORE_SIDE_COLUMNS]])
+    payload = F.struct(*[F.col(c) for c in ["app_key", "key_number", *columns]])
     tie_order = F.struct((F.col("app_key") != F.col("app_id").cast("string")).alias("other_key"), F.col("app_key"))
     per_load = rows.groupBy("app_id", "timestamp").agg(F.min_by(payload, tie_order).alias("__row"))
     per_app = per_load.groupBy("app_id").agg(F.max_by(F.col("__row"), F.col("timestamp")).alias("__row"))

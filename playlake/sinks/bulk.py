@@ -2,19 +2,27 @@
 
 Each refined row becomes one record of two lines (the index action, then
 the document as JSON). Files hold at most 1,000 documents and at most
-1 MiB: the per-file record cap is derived from the largest record of the
-index, measured by one aggregation, and Spark's writer enforces it with
-``maxRecordsPerFile``, so no batching logic runs on the driver.
+1 MiB; a document above that has a file of its own. Each task gathers its
+records into the texts of whole files while they pass, and Spark writes one
+text per file.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.functions.dates import format_date
 
+# Workers run these functions: ship them by value, so workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_DOCUMENTS = 1000
 MAX_BYTES = 1 << 20
 
@@ -44,15 +52,33 @@ def bulk_records(df: DataFrame, index: str, id_column: str | None) -> DataFrame:
     return _document(df).select(F.lit(index).alias("index_name"), F.concat_ws("\n", action, doc).alias("value"))
 
 
+def _file_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive records joined up to the limits of a file, one row per file."""
+
+    def as_row(records: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(["\n".join(records)])], ["value"])
+
+    waiting, held = [], 0
+    for batch in batches:
+        for record in batch.column("value").to_pylist():
+            size = len(record.encode()) + 1
+            if waiting and (len(waiting) == MAX_DOCUMENTS or held + size > MAX_BYTES):
+                yield as_row(waiting)
+                waiting, held = [], 0
+            waiting.append(record)
+            held += size
+    if waiting:
+        yield as_row(waiting)
+
+
 def export_bulk_documents(spark: SparkSession, tables: dict[str, tuple[DataFrame, str | None]], out: str) -> DataFrame:
     """Write each (table, id column) as bulk files under ``out/index_name=<name>/``; one row per file."""
     for index, (df, id_column) in tables.items():
-        records = bulk_records(df, index, id_column)
-        largest = records.agg(F.max(F.octet_length("value") + 1)).first()[0] or 1
-        per_file = max(1, min(MAX_DOCUMENTS, MAX_BYTES // largest))
+        files = bulk_records(df, index, id_column).select("value").mapInArrow(_file_texts, "value string")
         (
-            records.write.mode("overwrite")
-            .option("maxRecordsPerFile", per_file)
+            files.withColumn("index_name", F.lit(index))
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", 1)
             .partitionBy("index_name")
             .text(f"{out}/{index}")
         )

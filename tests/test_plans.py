@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from playlake import jobs
 from playlake.lake import Lake
 from playlake.plans import refined
 from tests.compare import normalize
@@ -47,6 +48,12 @@ def test_history_scans_skip_descriptions(spark, sf001):
         assert schemas and not any("description" in s or "about_the_game" in s for s in schemas), name
 
 
+@pytest.mark.parametrize("job", [jobs.genre_app_counts, jobs.release_calendar])
+def test_app_counts_skip_descriptions(spark, sf001, job):
+    schemas = [line for line in _plan(job(spark, sf001)).splitlines() if line.startswith("ReadSchema")]
+    assert schemas and not any("detailed_description" in s or "about_the_game" in s for s in schemas)
+
+
 def _rows(df):
     return normalize([tuple(r) for r in df.collect()])
 

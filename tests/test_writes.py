@@ -145,6 +145,17 @@ def test_bulk_export_round_trip(spark, sf001):
     assert set(first) == set(apps.columns if files[0].index_name == "app_details" else prices.columns)
 
 
+def test_one_large_document_has_its_own_bulk_file(spark):
+    out = work_folder(spark, "bulk-test")
+    texts = ["é" * 600_000 if i == 1500 else "short\nlines" for i in range(2500)]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    report = bulk.export_bulk_documents(spark, {"texts": (table, "id")}, out).collect()
+    assert sorted(r.documents for r in report) == [1, 500, 999, 1000]
+    assert [r.documents for r in report if r.bytes > 1 << 20] == [1]
+    nothing = bulk.export_bulk_documents(spark, {"texts": (table.where("id < 0"), "id")}, f"{out}-empty")
+    assert nothing.count() == 0
+
+
 def test_step_views_agree_with_the_jobs(spark, sf001):
     stats_of = {r.app_id: (r.positives_reviews, r.min_owners) for r in jobs.app_details(spark, sf001).collect()}
     joined = {r.app_id: (r.positives_reviews, r.min_owners) for r in jobs.join_app_stats(spark, sf001).collect()}
