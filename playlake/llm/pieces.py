@@ -31,7 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPACE = "▁"
 #: The places where a new unit starts; ``_unit_starts`` finds the same ones in bytes.
-UNIT_EDGES = r"(?<=\n)|(?=\n)|(?<=[^ ])(?= )|(?<=[A-Za-zÀ-ÿ])(?=[.,])"
+#: The sign ahead is tested first, since it rules out most places.
+UNIT_EDGES = r"(?<=\n)|(?=[\n .,])(?:(?=\n)|(?= )(?<=[^ ])|(?=[.,])(?<=[A-Za-zÀ-ÿ]))"
 #: Longer units have more cuts than a number has bits, and are encoded one by one.
 LONG_UNIT = 60
 MISSING = -1e12
@@ -293,7 +294,7 @@ def encode(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     in_text = F.split(_prepared(F.col("text")), UNIT_EDGES, -1)
     path = work_folder(spark, "units")
-    texts.select(F.explode(F.array_distinct(in_text)).alias("unit")).distinct().write.parquet(f"{path}-in-texts")
+    texts.select(F.explode(in_text).alias("unit")).distinct().write.parquet(f"{path}-in-texts")
     units = spark.read.schema("unit string").parquet(f"{path}-in-texts")
     encode_units(units.filter(F.length("unit") <= LONG_UNIT), model).write.parquet(path)
     _long_units(units.filter(F.length("unit") > LONG_UNIT), model).write.mode("append").parquet(path)
