@@ -101,8 +101,8 @@ def document_site_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The near-duplicate class of every document, named by its smallest doc_id."""
-    return near_duplicates.find_classes(_table(spark, root, "documents")).select("doc_id", "class_id")
+    """The near-duplicate class of every document: its smallest doc_id, and the key that tells it from other classes."""
+    return near_duplicates.find_classes(_table(spark, root, "documents")).select("doc_id", "class_id", "class")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
