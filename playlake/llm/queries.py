@@ -19,6 +19,7 @@ from playlake.llm import (
     pieces,
     quality_rules,
     repeats,
+    shingle_sets,
     site_quality,
     toxicity,
     url_rules,
@@ -105,6 +106,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.find_classes(_table(spark, root, "documents")).select("doc_id", "class_id", "class")
 
 
+def similar_shingle_sets(spark: SparkSession, root: str) -> DataFrame:
+    """The number of shingles of every document and the component it is in by links of similar sets."""
+    return shingle_sets.find_components(_table(spark, root, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
