@@ -68,6 +68,18 @@ def test_player_rows_from_archive_keep_empty_counts_as_nan(spark):
     ]
 
 
+def test_lenient_json_is_no_document(spark):
+    texts = ["{'a':1}", '{"a":NaN}', "[1,2", '{"a":1}}', "1] , [2", "", '{"a":1,"a":2}', "null", " [1.50] "]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in table.select(is_json_document(F.col("text"))).collect()] == [False] * 6 + [True] * 3
+
+
+def test_repeated_keys_and_texts_that_hold_objects_keep_their_rows(spark):
+    content = rb'[{"a":1,"a":2},{"b":{"c":1}},"{\"d\":1}",{"\"e":"x"}]'
+    rows = landing.scan_json_documents(_files(spark, [("x.json", content)])).orderBy("position").collect()
+    assert [r["keys"] for r in rows] == [["a", "a"], ["b"], [], ['"e']]
+
+
 def test_decode_fallback_to_latin1(spark):
     files = _files(spark, [("notes.txt", b"Caf\xe9"), ("utf8.txt", "Café".encode()), ("empty.txt", b"")])
     got = {r.path.rsplit("/", 1)[-1]: (r.encoding, r.chars, r.text) for r in landing.decode_with_fallback(files).collect()}
