@@ -14,6 +14,7 @@ from playlake import schemas
 from playlake.lake import Lake, work_folder
 from playlake.plans import analytics, fetch, ingest, merge, operators_view, profiles, quality, refined
 from playlake.plans import landing as landing_reports
+from playlake.plans import similar_games as similarity
 from playlake.sinks import bulk
 from playlake.sinks import landing as landing_sink
 from playlake.sinks.tables import overwrite_history, overwrite_keyed
@@ -446,6 +447,11 @@ def release_calendar(spark: SparkSession, root: str) -> DataFrame:
     return analytics.release_calendar(_app_columns(spark, Lake(root), columns))
 
 
+def similar_games(spark: SparkSession, root: str) -> DataFrame:
+    """The ten games most similar to each game, by genre, category, developer and publisher."""
+    return similarity.similar_games(_app_columns(spark, Lake(root), ["type", "app_id", *similarity.TRAIT_FIELDS]))
+
+
 # Streaming versions: each reads its tables from ``root`` as arriving files,
 # runs until everything available is processed, and returns the table it keeps.
 
