@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playlake import schemas
 from playlake.lake import Lake, work_folder
-from playlake.plans import analytics, fetch, ingest, merge, operators_view, profiles, quality, refined
+from playlake.plans import analytics, demand, fetch, forecast, index_changes, ingest, merge
+from playlake.plans import operators_view, profiles, quality, refined
 from playlake.plans import landing as landing_reports
 from playlake.plans import similar_games as similarity
 from playlake.sinks import bulk
@@ -369,6 +370,30 @@ def export_bulk_documents(spark: SparkSession, root: str) -> DataFrame:
     return bulk.export_bulk_documents(spark, tables, f"{run}/bulk")
 
 
+def sync_search_index(spark: SparkSession, root: str, exported: str = AUDIT_STAMP) -> DataFrame:
+    """The apps that loads after ``exported`` changed per search index, with their documents written as bulk files."""
+    lake, run = Lake(root), work_folder(spark, "sync")
+
+    def tables(until: str | None) -> dict[str, DataFrame]:
+        raw = {name: lake.read(spark, name) for name in ("store_responses", "stats_responses", "price_points", "player_counts")}
+        if until is not None:
+            raw = {name: table.where(F.col("timestamp") <= until) for name, table in raw.items()}
+        store, stats, prices, players = raw.values()
+        rates = lake.read(spark, "currency_rates")
+        return {
+            "app_details": refined.app_details(store, stats, rates),
+            "price_history": refined.price_history(prices, store, rates),
+            "player_count_history": refined.player_count_history(players, store),
+        }
+
+    ids = {"app_details": "app_id", "price_history": None, "player_count_history": None}
+    new = {}
+    for name, table in tables(None).items():
+        table.write.parquet(f"{run}/refined/{name}.parquet")
+        new[name] = spark.read.parquet(f"{run}/refined/{name}.parquet")
+    return index_changes.sync_search_index(spark, tables(exported), new, ids, run)
+
+
 def append_landing(spark: SparkSession, root: str) -> DataFrame:
     """Append the kept responses of the fetch log of ``root`` to a landing folder as JSON Lines."""
     log = Lake(root).read(spark, "fetch_log")
@@ -452,6 +477,39 @@ def similar_games(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similar_games(_app_columns(spark, Lake(root), ["type", "app_id", *similarity.TRAIT_FIELDS]))
 
 
+def price_and_players_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's price in force and peak of players on every recorded day."""
+    lake = Lake(root)
+    return demand.price_and_players_daily(_price_history(spark, lake), _player_count_history(spark, lake))
+
+
+def discount_player_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale of an app, and its players during the sale compared with the week before."""
+    lake = Lake(root)
+    return demand.discount_player_lift(_price_history(spark, lake), _player_count_history(spark, lake))
+
+
+def most_played_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most played apps of every month, with their ranks in the month before."""
+    lake = Lake(root)
+    return demand.most_played_chart(_player_count_history(spark, lake), _app_columns(spark, lake, ["app_id", "name"]))
+
+
+def complete_edition_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The price of each app together with all its add-ons."""
+    lake = Lake(root)
+    answers = refined.clean_store_answers(
+        lake.read(spark, "store_responses"), lake.read(spark, "currency_rates"), F.col("data.dlc").alias("dlc")
+    )
+    apps = refined.winning_answers(answers, ["app_id", "name", "is_free", "usd_price", "dlc"])
+    return demand.complete_edition_prices(apps)
+
+
+def forecast_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of each app's daily peak of players, with a test on its last recorded week."""
+    return forecast.forecast_daily_peaks(player_count_daily_peaks(spark, root))
+
+
 # Streaming versions: each reads its tables from ``root`` as arriving files,
 # runs until everything available is processed, and returns the table it keeps.
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, payload: Sequence[str]) -> DataFrame:
     """One row per key: the payload of the row with the greatest ``order``.
 
-    Rows tied on ``order`` must be copies of each other (any one is kept).
+    Of rows tied on ``order`` the one with the greatest payload is kept, so
+    the same rows always give the same result.
     """
-    packed = F.struct(*[F.col(c) for c in payload])
-    return df.groupBy(*keys).agg(F.max_by(packed, order).alias("__row")).select(*keys, "__row.*")
+    order = F.col(order) if isinstance(order, str) else order
+    packed = F.struct(order.alias("order"), F.struct(*[F.col(c) for c in payload]).alias("payload"))
+    return df.groupBy(*keys).agg(F.max(packed).alias("__row")).select(*keys, "__row.payload.*")
 
 
 def latest_load_keys(rows: DataFrame, group: Sequence[str], stamp: str = "timestamp") -> DataFrame:

@@ -7,7 +7,7 @@ dimension and both history joins are built from those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.clean import (
@@ -43,7 +43,7 @@ PRICE_HISTORY_COLUMNS = [
 PLAYER_COUNT_HISTORY_COLUMNS = ["name", "type", "app_id", "release_date", "date", "player_count"]
 
 
-def clean_store_answers(store: DataFrame, rates: DataFrame | None) -> DataFrame:
+def clean_store_answers(store: DataFrame, rates: DataFrame | None, *more: Column) -> DataFrame:
     """One narrow, cleaned row per successful store answer.
 
     Keeps ``app_key``, ``timestamp`` and ``key_number`` (the key read as a
@@ -51,6 +51,7 @@ def clean_store_answers(store: DataFrame, rates: DataFrame | None) -> DataFrame:
     Answers whose ``success`` is false or NULL are dropped; an answer with
     success true and no data keeps NULL columns. Without a rates table the
     USD price is left NULL (the player-count history does not need it).
+    ``more`` columns of the answers are kept as they are.
     """
     d = F.col("data")
     cleaned = store.where(F.col("success")).select(
@@ -76,6 +77,7 @@ def clean_store_answers(store: DataFrame, rates: DataFrame | None) -> DataFrame:
         parse_date_text(d["release_date"]["date"]).alias("release_date"),
         d["price_overview"]["currency"].alias("currency"),
         d["price_overview"]["final"].alias("final"),
+        *more,
     )
     if rates is None:
         priced = cleaned.withColumn("usd_price", F.lit(None).cast("float"))
@@ -103,15 +105,17 @@ def winning_answers(cleaned: DataFrame, columns: list[str] = STORE_SIDE_COLUMNS)
     """One cleaned answer per ``app_id`` (the inner store id).
 
     Among an app's answers the latest load wins; within a load, the answer
-    whose key equals the app id as text, then the smallest key. Done as two
+    whose key equals the app id as text, then the smallest key, then the
+    smallest values. Done as two
     map-side-combined aggregations (per load, then per app) so that an app
     with very many answers never lands whole in one task. Only ``columns`` are kept
     beside the keys, so callers that need few of them read few of them.
     """
     rows = cleaned.where(F.col("app_id").isNotNull())
     payload = F.struct(*[F.col(c) for c in ["app_key", "key_number", *columns]])
-    tie_order = F.struct((F.col("app_key") != F.col("app_id").cast("string")).alias("other_key"), F.col("app_key"))
-    per_load = rows.groupBy("app_id", "timestamp").agg(F.min_by(payload, tie_order).alias("__row"))
+    other_key = (F.col("app_key") != F.col("app_id").cast("string")).alias("other_key")
+    first = F.min(F.struct(other_key, "app_key", payload.alias("payload")))["payload"]
+    per_load = rows.groupBy("app_id", "timestamp").agg(first.alias("__row"))
     per_app = per_load.groupBy("app_id").agg(F.max_by(F.col("__row"), F.col("timestamp")).alias("__row"))
     return per_app.select("__row.*")
 

@@ -3,10 +3,12 @@
 Some jobs have a second, independent statement of their result as a single
 DuckDB-dialect query over the same tables (registered as views under their
 table names). Tests run both and compare; the files are named for the job.
+A statement that builds on another job's result names it as ``@job``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _FOLDERS = ("plans", "sources")
@@ -17,7 +19,8 @@ def reference_sql(name: str) -> str | None:
     for folder in _FOLDERS:
         ref = resources.files("playlake").joinpath(folder, f"{name}.sql")
         if ref.is_file():
-            return ref.read_text(encoding="utf-8")
+            text = ref.read_text(encoding="utf-8")
+            return re.sub(r"@(\w+)", lambda used: f"(\n{reference_sql(used[1])}\n)", text)
     return None
 
 
