@@ -107,7 +107,7 @@ def join_app_stats(store: DataFrame, stats: DataFrame) -> DataFrame:
 def union_sources(files: DataFrame) -> DataFrame:
     """Rows of both player-count archives as one bag: CSV data lines and JSON records per (archive, member)."""
     players = files.where(F.col("path").rlike(r"/players_[^/]*\.zip$"))
-    records = archives.json_member_records(archives.archive_entries(players))
+    records = archives.json_member_records(archives.archive_json_texts(players))
     rows = archives.archive_csv_lines(players).select("path", "member").unionAll(records.select("path", "member"))
     return rows.groupBy(F.substring_index("path", "/", -1).alias("archive"), "member").agg(
         F.count(F.lit(1)).alias("rows")

@@ -137,6 +137,30 @@ def test_zip_json_records_keep_json_text(spark):
     ]
 
 
+def test_json_values_stay_as_written(spark):
+    member = rb"""{ "a": 1.50, "b":1e3 , "c" : {"d": [1.10, "x  \" }, 1.0"] }, "a": 12345678901234567890.0, "\u00e9\"": "\u00e9" }"""
+    bad = [b'{"a": NaN}', b"{'a': 1}", b'{"a": 1} x', b"", b'{"a": 1', b'{"a": 01}']
+    entries = [("1.json", member), ("2.json", b' [ [1.0], "{}", {} , {"x":{}}] ')] + [(f"bad{i}.json", b) for i, b in enumerate(bad)]
+    rows = archives.scan_zip_json(_files(spark, [("price_archive.zip", _zip(entries))])).collect()
+    want = {"a": "12345678901234567890.0", "b": "1e3", "c": r'{"d":[1.10,"x  \" }, 1.0"]}', 'é"': r'"\u00e9"'}
+    assert {(r.member, r.position): r.record for r in rows} == {
+        ("1.json", 0): want, ("2.json", 0): {}, ("2.json", 1): {}, ("2.json", 2): {}, ("2.json", 3): {"x": "{}"},
+    }
+
+
+def test_members_of_one_archive_are_read_by_many_tasks(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for i in range(40):
+            method = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)[i % 4]
+            zf.writestr(f"d/{i}.csv", f"Time,Playercount\n2020-01-01 00:00,{i}\n" * 3, method)
+    files = _files(spark, [("players_1.zip", b"leading bytes" + buffer.getvalue())]).coalesce(1)
+    rows = archives.archive_csv_lines(files).select("member", "text", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 40 * 5
+    assert {r.member: r.text for r in rows if r.text[0] == "2"} == {f"d/{i}.csv": f"2020-01-01 00:00,{i}" for i in range(40)}
+    assert len({r.task for r in rows}) == 8
+
+
 def test_app_list_rows_keep_repeats(spark):
     apps = b'{"applist": {"apps": [{"appid": 1, "name": ""}, {"appid": 2, "name": " Pad "}, {"appid": 1, "name": "x"}]}}'
     files = _files(spark, [("applist.json", apps), ("other.json", b'{"apps": []}')])
