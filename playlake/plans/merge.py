@@ -1,18 +1,18 @@
 """Keyed merge of newer loads into the refined app table, instead of a full rebuild.
 
-The app table is stored in hash buckets of ``app_id`` together with the
-store key of each app's winning answer. A merge recomputes only the apps
-touched by newer loads (a newer answer, or newer statistics for their key)
-and rewrites only the buckets that hold them; all other buckets keep their
-files.
+The table keeps the rows of each merge as a load of their own, and readers take
+every app's latest row. A merge recomputes only the apps that newer loads touch
+(a newer answer, or newer statistics for their key) and adds their rows; what
+is stored already stays as it is. Building the table anew folds all loads into
+one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from playlake.operators.latest import latest_per_key
 from playlake.plans.refined import (
     APP_DETAILS_COLUMNS,
     STORE_SIDE_COLUMNS,
@@ -20,7 +20,9 @@ from playlake.plans.refined import (
     latest_stats,
     winning_answers,
 )
-from playlake.sinks.tables import APP_BUCKETS, app_bucket, overwrite_keyed, recorded_buckets, replace_buckets
+
+#: Load that the table is built with; every load stamp comes after it.
+BUILT = "0"
 
 
 def app_state(winners: DataFrame, stats_latest: DataFrame) -> DataFrame:
@@ -29,16 +31,23 @@ def app_state(winners: DataFrame, stats_latest: DataFrame) -> DataFrame:
     return joined.select(*APP_DETAILS_COLUMNS, "key_number")
 
 
-def _buckets(spark: SparkSession, path: str) -> int:
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    return recorded_buckets(spark, folder, name.removesuffix(".parquet"), APP_BUCKETS)
+def _write_load(rows: DataFrame, path: str, load: str) -> None:
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/load={load}")
 
 
 def build_app_table(store: DataFrame, stats: DataFrame, rates: DataFrame, path: str) -> None:
-    """Write the keyed app table built from the given loads."""
+    """Write the app table built from the given loads."""
     winners = winning_answers(clean_store_answers(store, rates))
-    buckets = _buckets(store.sparkSession, path)
-    overwrite_keyed(app_state(winners, latest_stats(stats)), path, "app_id", buckets)
+    _write_load(app_state(winners, latest_stats(stats)), path, BUILT)
+
+
+def read_app_table(spark: SparkSession, path: str, before: str | None = None) -> DataFrame:
+    """Each app's latest row, with the store key of its winning answer; only of loads ``before`` one if given."""
+    # Partition values are read as text, so that stamps compare as they do elsewhere.
+    rows = spark.read.parquet(path).withColumn("load", F.col("load").cast("string"))
+    if before is not None:
+        rows = rows.where(F.col("load") < before)
+    return latest_per_key(rows, ["app_id"], "load", [*[c for c in APP_DETAILS_COLUMNS if c != "app_id"], "key_number"])
 
 
 def merge_app_table(
@@ -48,38 +57,25 @@ def merge_app_table(
     all_stats: DataFrame,
     new_stats: DataFrame,
     rates: DataFrame,
-) -> T.StructType:
-    """Upsert the loads in ``new_store``/``new_stats`` into the app table at ``path``; returns its schema.
+    load: str,
+) -> None:
+    """Upsert the loads in ``new_store``/``new_stats`` into the app table at ``path`` as one ``load``.
 
     Newer loads always carry greater stamps, so an app with a newer valid
     answer takes its winner from the newer answers alone; an app whose key
     has newer statistics keeps its store columns and takes the latest
-    statistics over all loads.
+    statistics over all loads. Merging the same load again replaces it.
     """
-    buckets = _buckets(spark, path)
-    stats_latest = latest_stats(all_stats)
+    current = read_app_table(spark, path, before=load)
     fresh = winning_answers(clean_store_answers(new_store, rates))
-    stored_schema = app_state(fresh, stats_latest).withColumn("bucket", app_bucket(F.col("app_id"), buckets)).schema
-    # With its schema given, a table built from no loads at all reads as empty.
-    current = spark.read.schema(stored_schema).parquet(path)
     restats_ids = new_stats.select(F.col("appid").alias("key_number")).where(F.col("key_number").isNotNull()).distinct()
     restated = (
         current.join(restats_ids, "key_number", "left_semi")
         .join(fresh.select("app_id"), "app_id", "left_anti")
         .select("key_number", *STORE_SIDE_COLUMNS)
     )
-    changed = app_state(fresh.select("key_number", *STORE_SIDE_COLUMNS).unionByName(restated), stats_latest)
-    changed = changed.withColumn("bucket", app_bucket(F.col("app_id"), buckets))
-    touched = changed.select("bucket").distinct()
-    kept = current.join(touched, "bucket", "left_semi").join(changed.select("app_id"), "app_id", "left_anti")
-    # Cut the lineage before the table it was read from is overwritten.
-    merged = kept.unionByName(changed).checkpoint()
-    replace_buckets(merged, path)
-    return stored_schema
-
-
-def read_app_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*APP_DETAILS_COLUMNS)
+    changed = fresh.select("key_number", *STORE_SIDE_COLUMNS).unionByName(restated)
+    _write_load(app_state(changed, latest_stats(all_stats)), path, load)
 
 
 def merge_app_details(
@@ -87,7 +83,7 @@ def merge_app_details(
 ) -> DataFrame:
     """Build the app table from loads before ``since``, then merge the later loads into it."""
     build_app_table(store.where(F.col("timestamp") < since), stats.where(F.col("timestamp") < since), rates, path)
-    schema = merge_app_table(
-        spark, path, store.where(F.col("timestamp") >= since), stats, stats.where(F.col("timestamp") >= since), rates
+    merge_app_table(
+        spark, path, store.where(F.col("timestamp") >= since), stats, stats.where(F.col("timestamp") >= since), rates, since
     )
-    return read_app_table(spark, path, schema)
+    return read_app_table(spark, path).select(*APP_DETAILS_COLUMNS)

@@ -31,18 +31,30 @@ def test_merge_equals_full_rebuild(spark, sf001, since):
     assert _rows(merged) == _rows(refined.app_details(store, stats, rates))
 
 
-def test_merge_rewrites_only_touched_buckets(spark, sf001):
+def test_merge_adds_only_touched_apps_and_leaves_stored_files(spark, sf001):
     lake = Lake(sf001)
     store, stats, rates = (lake.read(spark, n) for n in ("store_responses", "stats_responses", "currency_rates"))
     path = f"{work_folder(spark, 'merge-test')}/app_details.parquet"
-    since = "20250402151210"
-    merge.build_app_table(store.where(F.col("timestamp") < since), stats.where(F.col("timestamp") < since), rates, path)
-    before = {r.bucket: r.f for r in spark.read.parquet(path).select("bucket", F.input_file_name().alias("f")).distinct().collect()}
-    new_store = store.where(F.col("timestamp") >= since)
-    merge.merge_app_table(spark, path, new_store, stats, stats.where(F.col("timestamp") >= since), rates)
-    after = {r.bucket: r.f for r in spark.read.parquet(path).select("bucket", F.input_file_name().alias("f")).distinct().collect()}
-    unchanged = [b for b in before if before[b] == after.get(b)]
-    assert unchanged, "every bucket was rewritten"
+    stamps = ["20241001120045", "20250402151210"]
+    merge.build_app_table(store.where(F.col("timestamp") < stamps[0]), stats.where(F.col("timestamp") < stamps[0]), rates, path)
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for folder, _, names in os.walk(path) for f in (os.path.join(folder, n) for n in names)}
+
+    # The last load is merged twice, as after a lost connection.
+    for since, until in [(stamps[0], stamps[1]), (stamps[1], "9"), (stamps[1], "9")]:
+        before, stored = files(), {r.app_id: r for r in merge.read_app_table(spark, path, before=since).collect()}
+        new_store, new_stats = (t.where(F.col("timestamp").between(since, until) & (F.col("timestamp") < until)) for t in (store, stats))
+        merge.merge_app_table(spark, path, new_store, stats.where(F.col("timestamp") < until), new_stats, rates, since)
+        kept = {f: t for f, t in before.items() if f"load={since}" not in f}
+        assert kept and kept.items() <= files().items()
+        added = {r.app_id: r.key_number for r in spark.read.parquet(f"{path}/load={since}").collect()}
+        answered = {r[0] for r in new_store.where("success").select("data.store_appid").distinct().collect()}
+        counted = {r[0] for r in new_stats.select("appid").distinct().collect()}
+        assert added and len(added) < len(stored.keys() | added.keys())
+        assert all(app in answered or key in counted for app, key in added.items())
+    merged = merge.read_app_table(spark, path).select(*refined.APP_DETAILS_COLUMNS)
+    assert _rows(merged) == _rows(refined.app_details(store, stats, rates))
 
 
 def test_refresh_counts_match_queries_and_are_stable(spark, sf001):
