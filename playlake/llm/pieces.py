@@ -36,8 +36,8 @@ UNIT_EDGES = r"(?<=\n)|(?=[\n .,])(?:(?=\n)|(?= )(?<=[^ ])|(?=[.,])(?<=[A-Za-zÀ
 #: Longer units have more cuts than a number has bits, and are encoded one by one.
 LONG_UNIT = 60
 MISSING = -1e12
-#: Units up to this number are sent to the tasks as one dictionary (about 25 bytes each).
-DICTIONARY_UNITS = 10_000_000
+#: The most frequent units, up to this number, are sent to the tasks as a dictionary (about 25 bytes each).
+DICTIONARY_UNITS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -164,7 +164,7 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lattice = (
         units.repartition(partitions, "unit")
-        .select("unit", F.length("unit").alias("size"), F.translate("unit", " ", SPACE).alias("spelled"))
+        .select("unit", F.length("unit").alias("size"), F.replace("unit", F.lit(" "), F.lit(SPACE)).alias("spelled"))
         .select("*", F.explode(F.expr("sequence(0, size - 1)")).alias("start"))
         .select("*", F.explode(F.expr(f"sequence(start + 1, least(size, start + {longest}))")).alias("finish"))
         .select("unit", "start", "finish", F.expr("substring(spelled, start + 1, finish - start)").alias("piece"))
@@ -212,9 +212,14 @@ def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
     return found.select("unit", ids.alias("ids"))
 
 
+def plain_spaces(text: Column) -> Column:
+    """The text with the model's space signs as spaces, as decoding gives it back."""
+    return F.replace(text, F.lit(SPACE), F.lit(" "))
+
+
 def _prepared(text: Column) -> Column:
     """The text as the model sees it: a space in front, and the space sign read as a space."""
-    return F.when(text != "", F.concat(F.lit(" "), F.translate(text, SPACE, " ")))
+    return F.when(text != "", F.concat(F.lit(" "), plain_spaces(text)))
 
 
 def _unit_starts(codes: np.ndarray) -> np.ndarray:
@@ -229,51 +234,93 @@ def _unit_starts(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _hashed_units(encoded: DataFrame) -> DataFrame:
+    """Units by the hash that they have in a text: (unit_hash, ids)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = [u.encode() for u in batch.column("unit").to_pylist()]
+            sizes = np.array([len(u) for u in units])
+            hashes = span_hashes(np.frombuffer(b"".join(units), np.uint8), np.cumsum(sizes) - sizes, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("ids")], ["unit_hash", "ids"])
+
+    return encoded.mapInArrow(run, "unit_hash long, ids array<int>")
+
+
 @dataclass(frozen=True)
 class UnitDictionary:
-    """Ids by unit hash, laid end to end in the order of the hashes."""
+    """Units by their sorted hashes, with the place and number of their ids in one long row of ids."""
 
     hashes: np.ndarray
     starts: np.ndarray
+    sizes: np.ndarray
     ids: np.ndarray
 
     @staticmethod
     def of(encoded: DataFrame, id_type: type) -> UnitDictionary:
-        """Gather the dictionary; tasks hash the units, so only hashes and ids travel."""
+        """Gather the dictionary; only hashes and ids travel, packed by the tasks."""
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                units = [u.encode() for u in batch.column("unit").to_pylist()]
-                sizes = np.array([len(u) for u in units])
-                hashes = span_hashes(np.frombuffer(b"".join(units), np.uint8), np.cumsum(sizes) - sizes, sizes)
                 ids = batch.column("ids")
-                flat = np.asarray(ids.flatten()).astype(id_type)
                 lengths = np.diff(np.asarray(ids.offsets)).astype(np.int32)
-                arrays = [pa.array([x.tobytes()], pa.binary()) for x in (hashes, lengths, flat)]
-                yield pa.RecordBatch.from_arrays(arrays, ["hashes", "lengths", "ids"])
+                parts = (np.asarray(batch.column("unit_hash")), lengths, np.asarray(ids.flatten()).astype(id_type))
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["hashes", "lengths", "ids"])
 
-        rows = encoded.mapInArrow(packed, "hashes binary, lengths binary, ids binary").collect()
-        hashes, lengths, flat = (
+        rows = _hashed_units(encoded).mapInArrow(packed, "hashes binary, lengths binary, ids binary").collect()
+        hashes, lengths, ids = (
             np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate((np.uint64, np.int32, id_type))
         )
         del rows
         order = np.argsort(hashes)
-        sizes = lengths[order]
-        ends = np.cumsum(sizes)
-        shift = (np.cumsum(lengths) - lengths)[order] - (ends - sizes)
-        places = np.arange(len(flat)) + np.repeat(shift, sizes)
-        return UnitDictionary(hashes[order], np.append(0, ends), flat[places])
+        starts = np.cumsum(lengths) - lengths
+        return UnitDictionary(hashes[order], starts[order], lengths[order], ids)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
+    def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of a text's units, their places in the dictionary, and whether they are in it."""
         data = (" " + text.replace(SPACE, " ")).encode("utf-8", "replace")
         codes = np.frombuffer(data, np.uint8)
         starts = _unit_starts(codes)
-        units = np.searchsorted(self.hashes, span_hashes(codes, starts, np.diff(np.append(starts, len(codes)))))
-        sizes = self.starts[units + 1] - self.starts[units]
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[units] - (ends - sizes), sizes)]
+        hashes = span_hashes(codes, starts, np.diff(np.append(starts, len(codes))))
+        if not len(self.hashes):
+            return hashes, np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        units = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return hashes, units, self.hashes[units] == hashes
+
+    def encode(self, text: str | None, rare: dict[int, list[int]] | None = None) -> np.ndarray | None:
+        """The ids of a text, or None if it has units that are neither here nor in ``rare``."""
+        if not text:
+            return np.zeros(0, np.int32)
+        hashes, units, known = self.find(text)
+        if known.all():
+            sizes = self.sizes[units]
+            ends = np.cumsum(sizes)
+            return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[units] - (ends - sizes), sizes)]
+        if rare is None:
+            return None
+        return np.concatenate(
+            [
+                self.ids[self.starts[u] : self.starts[u] + self.sizes[u]] if here else np.array(rare[h], np.int32)
+                for h, u, here in zip(hashes.view(np.int64).tolist(), units, known, strict=True)
+            ]
+        )
+
+
+def _as_lists(ids: list[np.ndarray | None]) -> pa.Array:
+    edges = np.cumsum([0, *(0 if i is None else len(i) for i in ids)]).astype(np.int32)
+    flat = np.concatenate([np.zeros(0, np.int32), *(i for i in ids if i is not None)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(flat), mask=pa.array([i is None for i in ids]))
+
+
+def _frequent(units: DataFrame, most: int) -> tuple[int, bool]:
+    """The count from which on there are at most ``most`` units, as a power of two, and whether any are rarer."""
+    power = F.floor(F.log2("count")).cast("int").alias("power")
+    sizes = {r.power: r["count"] for r in units.groupBy(power).count().collect()}
+    total, least = 0, max(sizes, default=0) + 1
+    while least > 0 and total + sizes.get(least - 1, 0) <= most:
+        least -= 1
+        total += sizes.get(least, 0)
+    return 2**least, least > 0
 
 
 def encode(
@@ -285,45 +332,59 @@ def encode(
 ) -> DataFrame:
     """One row per document row: doc_id, text and its piece ``ids``.
 
-    Null and empty texts have no ids. The encoded units go to the tasks as a
-    dictionary when there are at most ``dictionary_units`` of them; beyond
-    that the units of the texts are joined to them. Both give the same ids.
+    Null and empty texts have no ids. The ``dictionary_units`` most frequent
+    units go to the tasks as a dictionary of that size at most. Texts that hold
+    rarer ones are joined to those, which are too rare to crowd one task.
     Repeated rows stay; other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    in_text = F.split(_prepared(F.col("text")), UNIT_EDGES, -1)
-    path = work_folder(spark, "units")
-    texts.select(F.explode(in_text).alias("unit")).distinct().write.parquet(f"{path}-in-texts")
-    units = spark.read.schema("unit string").parquet(f"{path}-in-texts")
-    encode_units(units.filter(F.length("unit") <= LONG_UNIT), model).write.parquet(path)
-    _long_units(units.filter(F.length("unit") > LONG_UNIT), model).write.mode("append").parquet(path)
-    encoded = spark.read.schema("unit string, ids array<int>").parquet(path)
-    if encoded.count() <= dictionary_units:
-        known = UnitDictionary.of(encoded, np.uint16 if model.size <= 1 << 16 else np.int32)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    part = batch.slice(at, 500)
-                    ids = [known.encode(t) for t in part.column("text").to_pylist()]
-                    edges = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).astype(np.int32)))
-                    yield pa.RecordBatch.from_arrays([*part.columns, lists], ["doc_id", "text", "ids"])
-
-        id_type = texts.schema["doc_id"].dataType.simpleString()
-        return texts.mapInArrow(run, f"doc_id {id_type}, text string, ids array<int>")
-    texts = texts.withColumn("text_key", F.sha2("text", 256))
-    ids = (
-        texts.dropDuplicates(["text_key"])
-        .select("text_key", F.posexplode(in_text).alias("place", "unit"))
-        .join(encoded, "unit")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("units"))
-        .select("text_key", F.flatten(F.transform("units", lambda u: u["ids"])).alias("ids"))
-    )
-    none = F.expr("cast(array() as array<int>)")
-    return texts.join(ids, "text_key", "left").select("doc_id", "text", F.coalesce("ids", none).alias("ids"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    folder = work_folder(spark, "units")
+    units = texts.select(F.explode(F.split(_prepared(F.col("text")), UNIT_EDGES, -1)).alias("unit"))
+    units.filter("unit != ''").groupBy("unit").count().write.parquet(f"{folder}/in-texts")
+    units = spark.read.schema("unit string, count long").parquet(f"{folder}/in-texts")
+
+    def encoded(some: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        encode_units(some.filter(F.length("unit") <= LONG_UNIT).select("unit"), model).write.parquet(path)
+        _long_units(some.filter(F.length("unit") > LONG_UNIT).select("unit"), model).write.mode("append").parquet(path)
+        return spark.read.schema("unit string, ids array<int>").parquet(path)
+
+    least, any_rare = _frequent(units, dictionary_units)
+    known = UnitDictionary.of(encoded(units.filter(F.col("count") >= least), "frequent"), np.uint16 if model.size <= 1 << 16 else np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = [known.encode(t) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, _as_lists(ids)], ["doc_id", "text", "ids"])
+
+    found = texts.mapInArrow(run, f"doc_id {id_type}, text string, ids array<int>")
+    if not any_rare:
+        return found
+
+    def rare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist(), strict=True):
+                hashes, _, here = known.find(text)
+                rare = np.unique(hashes[~here]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(rare), pa.string()), pa.array(rare)], ["text_key", "unit_hash"])
+
+    def run_with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = known.encode(row["text"], {u["unit_hash"]: u["ids"] for u in row["rare"]})
+                one = pa.array([row["doc_id"]], batch.schema.field("doc_id").type), pa.array([row["text"]])
+                yield pa.RecordBatch.from_arrays([*one, _as_lists([ids])], ["doc_id", "text", "ids"])
+
+    left = found.filter("ids is null").select("doc_id", "text", F.sha2("text", 256).alias("text_key"))
+    rare = _hashed_units(encoded(units.filter(F.col("count") < least), "rare"))
+    in_text = left.select("text", "text_key").mapInArrow(rare_units, "text_key string, unit_hash long").distinct()
+    in_text = in_text.join(rare, "unit_hash").groupBy("text_key").agg(F.collect_list(F.struct("unit_hash", "ids")).alias("rare"))
+    joined = left.join(in_text, "text_key").select("doc_id", "text", "rare")
+    return found.filter("ids is not null").unionByName(joined.mapInArrow(run_with_rare, found.schema))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -336,4 +397,4 @@ def decode(ids: Column, model: PieceModel) -> Column:
     # One constant that Spark splits once, where an array of as many literals would swell the plan.
     table = F.split(F.lit(",".join(spelled)), ",")
     text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), "")), "UTF-8")
-    return F.regexp_replace(text, r"^ ", "")
+    return F.when(text.startswith(" "), F.substring(text, 2, 1 << 30)).otherwise(text)

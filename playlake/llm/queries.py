@@ -135,7 +135,7 @@ def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFra
     variable TOKENIZER_DIR names, unless ``model_path`` names another.
     """
     model = pieces.load_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    text = F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
+    text = pieces.plain_spaces(F.coalesce("text", F.lit("")))
     return pieces.encode(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_pieces"),
