@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm.saving import saver
+
 SIGNS = "#*$%&|<>!~^=_{}[]\\@+/"
 BINS = 40
 MEASURES = 5
@@ -23,11 +25,23 @@ MEASURES = 5
 
 @dataclass(frozen=True)
 class SiteQualityModel:
-    """Log-likelihood ratios by measure and bin, the class prior, and one row per host and path with its prior."""
+    """Log-likelihood ratios by measure and bin, the class prior, and the record of the sites.
+
+    ``sites`` has one row per host and path with the documents and the sum of
+    their chances, of the path and of its host. ``overall`` is the mean chance,
+    and the strengths say how many documents the prior above weighs.
+    """
 
     evidence: list[list[float]]
     prior: float
     sites: DataFrame | None = None
+    overall: float = 0.5
+    host_strength: float = 1.0
+    path_strength: float = 1.0
+
+    def chance(self, prior: Column) -> Column:
+        """The chance of good quality from a row's ``bins`` and a prior."""
+        return 1 / (1 + F.exp(-_evidence(F.col("bins"), self.evidence) - _log_odds(prior)))
 
 
 def _bins(text: Column) -> Column:
@@ -64,6 +78,12 @@ def _place(column: str | None) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")) if column else F.lit("")
 
 
+def _shrunk(good: str, n: str, prior: Column, strength: float, own: Column | float = 0.0) -> Column:
+    """A group's mean chance drawn toward a prior; with a document's ``own`` chance, that of the others in it."""
+    others = F.col(n) - (0 if isinstance(own, float) else 1)
+    return (F.greatest(F.col(good) - own, F.lit(0.0)) + strength * prior) / (others + strength)
+
+
 def _shrinkage(groups: DataFrame, mean: Column) -> float:
     """How many documents a group's prior weighs: the variance within groups over the variance between them.
 
@@ -124,16 +144,16 @@ def fit(
         for row in tally
     ]
     prior = totals[1] / sum(totals)
-    chance = 1 / (1 + F.exp(-_evidence(F.col("bins"), evidence) - _log_odds(F.lit(prior))))
-    paths = rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(chance).alias("good")).persist()
+    model = SiteQualityModel(evidence, prior)
+    paths = rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(model.chance(F.lit(prior))).alias("good"))
+    paths = saver(docs.sparkSession, "site-record")(paths, "paths")
     overall = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     host_strength = _shrinkage(hosts, F.lit(overall))
-    host_prior = (F.col("good") + host_strength * overall) / (F.col("n") + host_strength)
-    joined = paths.join(hosts.select("host", host_prior.alias("host_prior")), "host")
-    path_strength = _shrinkage(joined, F.col("host_prior"))
-    path_prior = (F.col("good") + path_strength * F.col("host_prior")) / (F.col("n") + path_strength)
-    return SiteQualityModel(evidence, prior, joined.select("host", "path", path_prior.alias("site_prior")))
+    sites = paths.join(hosts.toDF("host", "host_n", "host_good"), "host")
+    host_prior = _shrunk("host_good", "host_n", F.lit(overall), host_strength)
+    path_strength = _shrinkage(sites.withColumn("host_prior", host_prior), F.col("host_prior"))
+    return SiteQualityModel(evidence, prior, sites, overall, host_strength, path_strength)
 
 
 def score(
@@ -147,7 +167,9 @@ def score(
     """Every document row as ``document`` (all its columns), its site's prior, its ``score`` and whether it is ``kept``.
 
     The score is the chance of good quality given the text's evidence and the
-    site's prior. Texts without a word (null, empty, only spaces) score 0.
+    site's prior. The prior rests on the site's other documents, since the
+    text's own evidence counts already: ``docs`` are those that the model was
+    fitted on, and each repeated row counts as a document. Texts without a word (null, empty, only spaces) score 0.
     Keeping the row in one struct leaves columns of any name as they are.
     """
     rows = docs.select(
@@ -160,9 +182,12 @@ def score(
     if model.sites is None:
         rows = rows.withColumn("site_prior", F.lit(model.prior))
     else:
+        own = model.chance(F.lit(model.prior))
+        host_prior = _shrunk("host_good", "host_n", F.lit(model.overall), model.host_strength, own)
+        site_prior = _shrunk("good", "n", host_prior, model.path_strength, own)
         rows = rows.join(model.sites, ["host", "path"], "left")
-        rows = rows.withColumn("site_prior", F.coalesce("site_prior", F.lit(model.prior)))
-    chance = 1 / (1 + F.exp(-_evidence(F.col("bins"), model.evidence) - _log_odds(F.col("site_prior"))))
+        rows = rows.withColumn("site_prior", F.coalesce(site_prior, F.lit(model.overall)))
+    chance = model.chance(F.col("site_prior"))
     return rows.select("document", "site_prior", F.when(F.col("has_word"), chance).otherwise(0.0).alias("score")).select(
         "*", (F.col("score") >= threshold).alias("kept")
     )

@@ -96,5 +96,12 @@ def test_sparse_sites_lean_on_the_global_record(spark):
     got = {r.doc_id: r for r in site_quality.score(docs, model).select("document.doc_id", "site_prior", "score", "kept").collect()}
     assert got[1000].site_prior < got[5000].site_prior < 1 and got[1000].site_prior < 0.3 < 0.7 < got[1].site_prior
     assert got[5000].kept and not got[5001].kept and not got[5002].kept and not got[10].kept and got[11].kept
+    # A site's only document does not vouch for itself: good or bad, its prior is the mean of all.
+    alone = spark.createDataFrame([(6000, text(True), "x", "a"), (6001, text(False), "y", "a")], docs.schema)
+    docs = docs.unionByName(alone)
+    model = site_quality.fit(docs, labels)
+    rows.extend(alone.collect())
+    priors = {r.doc_id: r.site_prior for r in site_quality.score(docs, model).select("document.doc_id", "site_prior").collect()}
+    assert priors[6000] == pytest.approx(model.overall) and priors[6001] == pytest.approx(model.overall)
     flat = site_quality.fit(docs, labels.limit(0))
     assert site_quality.score(docs, flat).count() == len(rows)
