@@ -273,7 +273,7 @@ class UnitDictionary:
         )
         del rows
         order = np.argsort(hashes)
-        starts = np.cumsum(lengths) - lengths
+        starts = (np.cumsum(lengths) - lengths).astype(np.int32 if len(ids) < 1 << 31 else np.int64)
         return UnitDictionary(hashes[order], starts[order], lengths[order], ids)
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -352,13 +352,15 @@ def encode(
         return spark.read.schema("unit string, ids array<int>").parquet(path)
 
     least, any_rare = _frequent(units, dictionary_units)
-    known = UnitDictionary.of(encoded(units.filter(F.col("count") >= least), "frequent"), np.uint16 if model.size <= 1 << 16 else np.int32)
+    frequent = encoded(units.filter(F.col("count") >= least), "frequent")
+    # Sent once to each executor, where the functions below would carry a copy each.
+    known = spark.sparkContext.broadcast(UnitDictionary.of(frequent, np.uint16 if model.size <= 1 << 16 else np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [known.encode(t) for t in part.column("text").to_pylist()]
+                ids = [known.value.encode(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, _as_lists(ids)], ["doc_id", "text", "ids"])
 
     found = texts.mapInArrow(run, f"doc_id {id_type}, text string, ids array<int>")
@@ -368,14 +370,14 @@ def encode(
     def rare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist(), strict=True):
-                hashes, _, here = known.find(text)
+                hashes, _, here = known.value.find(text)
                 rare = np.unique(hashes[~here]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array([key] * len(rare), pa.string()), pa.array(rare)], ["text_key", "unit_hash"])
 
     def run_with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = known.encode(row["text"], {u["unit_hash"]: u["ids"] for u in row["rare"]})
+                ids = known.value.encode(row["text"], {u["unit_hash"]: u["ids"] for u in row["rare"]})
                 one = pa.array([row["doc_id"]], batch.schema.field("doc_id").type), pa.array([row["text"]])
                 yield pa.RecordBatch.from_arrays([*one, _as_lists([ids])], ["doc_id", "text", "ids"])
 
