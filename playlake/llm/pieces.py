@@ -247,41 +247,38 @@ def _hashed_units(encoded: DataFrame) -> DataFrame:
     return encoded.mapInArrow(run, "unit_hash long, ids array<int>")
 
 
-@dataclass(frozen=True)
 class UnitDictionary:
-    """Units by their sorted hashes, with the place and number of their ids in one long row of ids."""
+    """Units by their sorted hashes, with the number of ids that each has in one long row of ids."""
 
-    hashes: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    ids: np.ndarray
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
+        self.hashes, self.sizes, self.ids = hashes, sizes, ids
+        self.starts = np.cumsum(sizes, dtype=np.int64) - sizes
 
     @staticmethod
-    def of(encoded: DataFrame, id_type: type) -> UnitDictionary:
-        """Gather the dictionary; only hashes and ids travel, packed by the tasks."""
+    def parts(encoded: DataFrame, id_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gather what a dictionary is made of, sorted and packed by the tasks, one task's part after the other."""
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("ids")
-                lengths = np.diff(np.asarray(ids.offsets)).astype(np.int32)
-                parts = (np.asarray(batch.column("unit_hash")), lengths, np.asarray(ids.flatten()).astype(id_type))
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["hashes", "lengths", "ids"])
-
-        rows = _hashed_units(encoded).mapInArrow(packed, "hashes binary, lengths binary, ids binary").collect()
-        hashes, lengths, ids = (
-            np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate((np.uint64, np.int32, id_type))
-        )
-        del rows
-        order = np.argsort(hashes)
-        starts = (np.cumsum(lengths) - lengths).astype(np.int32 if len(ids) < 1 << 31 else np.int64)
-        return UnitDictionary(hashes[order], starts[order], lengths[order], ids)
+                sizes = np.diff(np.asarray(ids.offsets)).astype(np.int32)
+                parts = (np.asarray(batch.column("unit_hash")), sizes, np.asarray(ids.flatten()).astype(id_type))
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["hashes", "sizes", "ids"])
+
+        units = _hashed_units(encoded).repartitionByRange("unit_hash").sortWithinPartitions("unit_hash")
+        gathered = [bytearray() for _ in range(3)]
+        for row in units.mapInArrow(packed, "hashes binary, sizes binary, ids binary").toLocalIterator():
+            for whole, part in zip(gathered, row, strict=True):
+                whole += part
+        hashes, sizes, ids = (np.frombuffer(g, kind) for g, kind in zip(gathered, (np.int64, np.int32, id_type), strict=True))
+        return hashes, sizes, ids
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes of a text's units, their places in the dictionary, and whether they are in it."""
         data = (" " + text.replace(SPACE, " ")).encode("utf-8", "replace")
         codes = np.frombuffer(data, np.uint8)
         starts = _unit_starts(codes)
-        hashes = span_hashes(codes, starts, np.diff(np.append(starts, len(codes))))
+        hashes = span_hashes(codes, starts, np.diff(np.append(starts, len(codes)))).view(np.int64)
         if not len(self.hashes):
             return hashes, np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
         units = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -301,7 +298,7 @@ class UnitDictionary:
         return np.concatenate(
             [
                 self.ids[self.starts[u] : self.starts[u] + self.sizes[u]] if here else np.array(rare[h], np.int32)
-                for h, u, here in zip(hashes.view(np.int64).tolist(), units, known, strict=True)
+                for h, u, here in zip(hashes.tolist(), units, known, strict=True)
             ]
         )
 
@@ -354,13 +351,14 @@ def encode(
     least, any_rare = _frequent(units, dictionary_units)
     frequent = encoded(units.filter(F.col("count") >= least), "frequent")
     # Sent once to each executor, where the functions below would carry a copy each.
-    known = spark.sparkContext.broadcast(UnitDictionary.of(frequent, np.uint16 if model.size <= 1 << 16 else np.int32))
+    sent = spark.sparkContext.broadcast(UnitDictionary.parts(frequent, np.uint16 if model.size <= 1 << 16 else np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = UnitDictionary(*sent.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [known.value.encode(t) for t in part.column("text").to_pylist()]
+                ids = [known.encode(t) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, _as_lists(ids)], ["doc_id", "text", "ids"])
 
     found = texts.mapInArrow(run, f"doc_id {id_type}, text string, ids array<int>")
@@ -368,16 +366,18 @@ def encode(
         return found
 
     def rare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = UnitDictionary(*sent.value)
         for batch in batches:
             for text, key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist(), strict=True):
-                hashes, _, here = known.value.find(text)
-                rare = np.unique(hashes[~here]).view(np.int64)
+                hashes, _, here = known.find(text)
+                rare = np.unique(hashes[~here])
                 yield pa.RecordBatch.from_arrays([pa.array([key] * len(rare), pa.string()), pa.array(rare)], ["text_key", "unit_hash"])
 
     def run_with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = UnitDictionary(*sent.value)
         for batch in batches:
             for row in batch.to_pylist():
-                ids = known.value.encode(row["text"], {u["unit_hash"]: u["ids"] for u in row["rare"]})
+                ids = known.encode(row["text"], {u["unit_hash"]: u["ids"] for u in row["rare"]})
                 one = pa.array([row["doc_id"]], batch.schema.field("doc_id").type), pa.array([row["text"]])
                 yield pa.RecordBatch.from_arrays([*one, _as_lists([ids])], ["doc_id", "text", "ids"])
 
