@@ -1,10 +1,10 @@
 """Encodes texts as ids of a SentencePiece model, and decodes them, by relational steps.
 
 A text is cut into units (a word with the spaces before it, the signs from a
-full stop or comma after a letter on, or a line feed) that no piece crosses. Each different unit is encoded once: its substrings,
-bounded by the longest piece, are joined to the piece table, and the lattice
-of pieces that comes back is folded by a higher-order function. Models with
-piece probabilities take the likeliest path (Viterbi); merge models, whose
+full stop or comma after a letter on, or a line feed) that no piece crosses. The units that are frequent in the
+corpus are encoded once and sent to the tasks as a dictionary, rare ones by the task that meets them. The substrings
+of a unit, bounded by the longest piece, are looked up in the piece table, and the lattice of pieces found is folded,
+for many units at once. Models with piece probabilities take the likeliest path (Viterbi); merge models, whose
 scores only rank the merges, apply the best-ranked merge until none is left,
 since the path of the highest sum would not be the model's own encoding.
 """
@@ -19,12 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.lake import work_folder
-from playlake.llm.words import span_hashes
+from playlake.llm.words import mix, span_hashes
 
 # Workers run these functions: ship them by value, so workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +39,9 @@ LONG_UNIT = 60
 MISSING = -1e12
 #: The most frequent units, up to this number, are sent to the tasks as a dictionary (about 25 bytes each).
 DICTIONARY_UNITS = 4_000_000
+#: Letters of units that are encoded at once, and bytes of texts that are cut at once.
+LETTERS, BYTES = 1 << 16, 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -68,30 +72,6 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(pieces, single if len(single) == 256 else [], model.unk_id(), merges, size)
 
 
-# Cuts of a unit are the set bits of a number. A piece has the bits of its two ``ends`` and
-# of its whole ``span``, and stands in the cuts if both ends are cuts and none lies between.
-
-#: Cuts after all merges, which remove the cut between two neighbours. A merge model ranks each
-#: piece after its parts, so one pass over the pieces by rank, then from the left, applies them all.
-MERGED = """
-    aggregate(edges, shiftleft(1L, size + 1) - 1L, (cuts, e) ->
-        if(bit_count(cuts & e.span) = 3 and (cuts & e.ends) = e.ends, (cuts & ~e.span) | e.ends, cuts))"""
-
-#: Cuts on the path with the highest sum of scores; characters without a piece cost more than any.
-LIKELIEST = f"""
-    aggregate(
-        sequence(1, size),
-        array(struct(0D as total, 1L as cuts)),
-        (best, i) -> concat(best, array(array_max(transform(
-            concat(transform(filter(edges, e -> (shiftright(e.packed, 24) & 63) = i), e -> struct(
-                       int(shiftright(e.packed, 30) & 63) as start,
-                       element_at(scores, int(shiftright(e.packed, 36)) + 1) as score)),
-                   array(struct(i - 1 as start, {MISSING}D as score))),
-            e -> struct(get(best, e.start).total + e.score as total,
-                        get(best, e.start).cuts | shiftleft(1L, i) as cuts))))),
-        best -> element_at(best, -1).cuts)"""
-
-
 def _cuts_of_long(unit: str, scores: dict[str, float], merges: bool, longest: int) -> list[int]:
     """The same cuts for one unit of any length, in time almost linear in it."""
     size = len(unit)
@@ -129,87 +109,155 @@ def _cuts_of_long(unit: str, scores: dict[str, float], merges: bool, longest: in
     return cuts
 
 
-def _long_units(units: DataFrame, model: PieceModel) -> DataFrame:
-    ids = {piece: i for piece, i, _ in model.pieces}
-    scores = {piece: score for piece, _, score in model.pieces}
-    longest = max(map(len, ids))
+def _runs(letters: np.ndarray, sizes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where runs of so many letters start within a unit, and their hashes."""
+    at = np.arange(len(letters))
+    left = np.repeat(np.cumsum(sizes), sizes) - at
+    total = np.zeros(len(letters), np.uint64)
+    for length in range(1, longest + 1):
+        within = left[at] >= length
+        at, total = at[within], total[within]
+        total = total * _BASE + letters[at + length - 1] + np.uint64(1)
+        yield length, at, mix(total)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoded = []
-            for unit in batch.column("unit").to_pylist():
-                unit, out = unit.replace(" ", SPACE), []
-                cuts = _cuts_of_long(unit, scores, model.merges, longest)
-                for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                    if unit[start:end] in ids:
-                        out.append(ids[unit[start:end]])
-                    else:
-                        out += [model.bytes[b] for b in unit[start:end].encode()] if model.bytes else [model.unknown]
-                encoded.append(out)
-            yield pa.RecordBatch.from_arrays([batch.column("unit"), pa.array(encoded, pa.list_(pa.int32()))], ["unit", "ids"])
 
-    return units.mapInArrow(run, "unit string, ids array<int>")
+def _in_turn(units: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the first entry of every unit, then those of the second ones, and so on; ``units`` is sorted."""
+    firsts = np.flatnonzero(np.diff(units, prepend=-1))
+    counts = np.diff(np.append(firsts, len(units)))
+    order = np.argsort(-counts)
+    firsts, counts = firsts[order], counts[order]
+    for n in range(counts[0] if len(counts) else 0):
+        yield firsts[: np.searchsorted(-counts, -n)] + n
+
+
+class Lattice:
+    """Encodes units of text: the pieces that stand in them, and the path through these that the model takes.
+
+    The cuts of a unit are the set bits of a number; longer units than
+    ``LONG_UNIT`` are cut one by one.
+    """
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        names = [piece for piece, _, _ in model.pieces]
+        self.longest = max(map(len, names))
+        self.ids = np.array([i for _, i, _ in model.pieces], np.int32)
+        self.scores = np.array([score for _, _, score in model.pieces])
+        self.by_name = {piece: score for piece, _, score in model.pieces}
+        self.ranks = np.unique(-self.scores, return_inverse=True)[1]
+        letters, sizes = self._letters(names)
+        piece_at = np.full(len(letters), -1)
+        piece_at[np.cumsum(sizes) - sizes] = np.arange(len(names))
+        hashes = np.zeros(len(names), np.uint64)
+        for length, at, found in _runs(letters, sizes, self.longest):
+            whole = (piece_at[at] >= 0) & (sizes[piece_at[at]] == length)
+            hashes[piece_at[at[whole]]] = found[whole]
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.possible = np.zeros(1 << 20, bool)  # rules out most runs of letters that are no piece
+        self.possible[hashes >> np.uint64(44)] = True
+
+    @staticmethod
+    def _letters(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        return letters, np.fromiter(map(len, units), np.int64, len(units))
+
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in one row, and their number in each unit."""
+        edges = np.cumsum([0, *map(len, units)])
+        parts, at = [(np.zeros(0, np.int32), np.zeros(0, np.int64))], 0
+        while at < len(units):
+            end = max(at + 1, int(np.searchsorted(edges, edges[at] + LETTERS, "right")) - 1)
+            parts.append(self._encode([unit.replace(" ", SPACE) for unit in units[at:end]]))
+            at = end
+        ids, sizes = zip(*parts, strict=True)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        letters, sizes = self._letters(units)
+        firsts = np.cumsum(sizes) - sizes
+        # The piece of each length that starts at each letter.
+        pieces = np.full((self.longest + 1, len(letters)), -1, np.int32)
+        for length, at, hashes in _runs(letters, sizes, self.longest):
+            possible = self.possible[hashes >> np.uint64(44)]
+            at, hashes = at[possible], hashes[possible]
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            pieces[length, at] = np.where(self.hashes[place] == hashes, self.order[place], -1)
+        unit = np.repeat(np.arange(len(units)), sizes)
+        place = np.arange(len(letters)) - firsts[unit]
+        short = sizes[unit] <= LONG_UNIT
+        cuts = (self._merged if self.model.merges else self._likeliest)(np.where(short, pieces, -1), unit, place, sizes)
+        starts = (cuts[unit] >> np.minimum(place, LONG_UNIT)) & 1 == 1
+        starts[~short] = False
+        for i in np.flatnonzero(sizes > LONG_UNIT):
+            starts[firsts[i] + np.array(_cuts_of_long(units[i], self.by_name, self.model.merges, self.longest)[:-1])] = True
+        starts = np.flatnonzero(starts)
+        found = pieces[np.diff(np.append(starts, len(letters))), starts]
+        # A letter that is no piece has the ids of its bytes, or the unknown one.
+        lone, signs = found < 0, letters[starts]
+        n_ids = np.ones(len(starts), np.int64)
+        if self.model.bytes:
+            n_ids += lone * ((signs >= 0x80).astype(np.int64) + (signs >= 0x800) + (signs >= 0x10000))
+        ids = np.repeat(np.where(lone, self.model.unknown, self.ids[found]), n_ids).astype(np.int32)
+        if self.model.bytes and lone.any():
+            data = signs[lone].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+            ids[np.repeat(lone, n_ids)] = np.array(self.model.bytes)[np.frombuffer(data, np.uint8)]
+        return ids, np.add.reduceat(n_ids, np.searchsorted(starts, firsts))
+
+    def _merged(self, pieces: np.ndarray, unit: np.ndarray, place: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Cuts after all merges, which remove the cut between two neighbours.
+
+        A merge model ranks each piece after its parts, so one pass over the
+        pieces by rank, then from the left, applies them all.
+        """
+        length, at = np.nonzero(pieces[2:] >= 0)
+        rank = self.ranks[pieces[length + 2, at]]
+        order = np.argsort((unit[at] * (rank.max(initial=0) + 1) + rank) * 64 + place[at])
+        length, at = length[order] + 2, at[order]
+        low, high, of = np.int64(1) << place[at], np.int64(1) << place[at] + length, unit[at]
+        ends, span = low | high, (high << 1) - low
+        cuts = (np.int64(1) << np.minimum(sizes, LONG_UNIT) + 1) - 1
+        for n in _in_turn(of):
+            now = cuts[of[n]]
+            n = n[(np.bitwise_count(now & span[n]) == 3) & (now & ends[n] == ends[n])]
+            cuts[of[n]] = cuts[of[n]] & ~span[n] | ends[n]
+        return cuts
+
+    def _likeliest(self, pieces: np.ndarray, unit: np.ndarray, place: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Cuts on the path with the highest sum of scores; letters without a piece cost more than any."""
+        length, at = np.nonzero(pieces >= 0)
+        score = np.append(self.scores[pieces[length, at]], np.full(len(unit), MISSING))
+        length, at = np.append(length, np.ones(len(unit), np.int64)), np.append(at, np.arange(len(unit)))
+        kept = place[at] + length <= LONG_UNIT
+        length, at, score = length[kept], at[kept], score[kept]
+        order = np.argsort((unit[at] * 64 + place[at] + length) * 64 + place[at])
+        of, start, finish, score = unit[at][order], place[at][order], (place[at] + length)[order], score[order]
+        best = np.full((len(sizes), LONG_UNIT + 1), -np.inf)
+        best[:, 0] = 0
+        cuts = np.ones(best.shape, np.int64)
+        for n in _in_turn(of):
+            there, here = (of[n], start[n]), (of[n], finish[n])
+            total, path = best[there] + score[n], cuts[there] | np.int64(1) << finish[n]
+            better = (total > best[here]) | ((total == best[here]) & (path > cuts[here]))
+            best[here], cuts[here] = np.where(better, total, best[here]), np.where(better, path, cuts[here])
+        return cuts[np.arange(len(sizes)), np.minimum(sizes, LONG_UNIT)]
+
+
+def _as_lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(ids, pa.int32()))
 
 
 def encode_units(units: DataFrame, model: PieceModel) -> DataFrame:
-    """``unit`` and its ``ids`` for distinct units of up to ``LONG_UNIT`` characters."""
-    spark = units.sparkSession
-    scores = sorted({score for _, _, score in model.pieces}, reverse=True)
-    ranks = {score: rank for rank, score in enumerate(scores)}
-    table = spark.createDataFrame([(p, i, ranks[score]) for p, i, score in model.pieces], "piece string, id long, rank long")
-    longest = max(len(piece) for piece, _, _ in model.pieces)
-    # One number for each piece found keeps the grouped lattice small: rank, start, finish and id.
-    packed = F.expr("shiftleft(rank, 36) + shiftleft(bigint(start), 30) + shiftleft(bigint(finish), 24) + id")
-    # Dealt by unit first, the pieces of a unit are grouped where they are found, without a shuffle of the lattice.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lattice = (
-        units.repartition(partitions, "unit")
-        .select("unit", F.length("unit").alias("size"), F.replace("unit", F.lit(" "), F.lit(SPACE)).alias("spelled"))
-        .select("*", F.explode(F.expr("sequence(0, size - 1)")).alias("start"))
-        .select("*", F.explode(F.expr(f"sequence(start + 1, least(size, start + {longest}))")).alias("finish"))
-        .select("unit", "start", "finish", F.expr("substring(spelled, start + 1, finish - start)").alias("piece"))
-        # The piece table is bounded by the model file. The first character stays without a piece, so no unit is lost.
-        .join(F.broadcast(table), "piece", "left")
-        .filter("id is not null or finish = 1")
-        .groupBy("unit")
-        .agg(F.sort_array(F.collect_list(packed)).alias("packed"))
-    )
-    start, finish = "int(shiftright(p, 30) & 63)", "int(shiftright(p, 24) & 63)"
-    edges = f"""transform(packed, p -> struct(
-        p as packed,
-        shiftleft(1L, {start}) + shiftleft(1L, {finish}) as ends,
-        shiftleft(1L, {finish} + 1) - shiftleft(1L, {start}) as span))"""
-    spread = lattice.select("unit", F.length("unit").alias("size"), F.expr(edges).alias("edges"))
-    if model.merges:
-        cut = spread.withColumn("cuts", F.expr(MERGED))
-    else:
-        known = F.split(F.lit(",".join(map(repr, scores))), ",").cast("array<double>")
-        cut = spread.withColumn("scores", known).withColumn("cuts", F.expr(LIKELIEST))
-    # The pieces that stand in the cuts, by their start: what is left of the numbers without the rank.
-    standing = "filter(edges, e -> bit_count(cuts & e.span) = 2 and (cuts & e.ends) = e.ends)"
-    found = cut.select(
-        "unit", "size", "cuts", F.expr(f"sort_array(transform({standing}, e -> e.packed & 68719476735))").alias("found")
-    )
-    byte_ids = F.array(*[F.lit(i) for i in model.bytes or [model.unknown]])
-
-    def of_sign(start: Column) -> Column:
-        """The ids of a character that is no piece: those of its bytes, or the unknown one."""
-        if not model.bytes:
-            return byte_ids
-        digits = F.hex(F.encode(F.substring("unit", start + 1, F.lit(1)), "UTF-8"))
-        return F.transform(
-            F.sequence(F.lit(1), F.length(digits) - 1, F.lit(2)),
-            lambda at: F.element_at(byte_ids, F.conv(F.substring(digits, at, F.lit(2)), 16, 10).cast("int") + 1),
-        )
-
-    alone = F.expr("""filter(sequence(0, size - 1), i ->
-        (shiftright(cuts, i) & 3) = 3 and not exists(found, f -> shiftright(f, 30) = i))""")
-    signs = F.transform(alone, lambda i: F.struct(i.cast("long").alias("start"), of_sign(i).alias("ids")))
-    placed = F.expr("transform(found, f -> struct(shiftright(f, 30) as start, array(int(f & 16777215)) as ids))")
-    mixed = F.flatten(F.transform(F.sort_array(F.concat(placed, signs)), lambda f: f["ids"]))
-    all_found = F.expr("size(found) = bit_count(cuts) - 1")
-    ids = F.when(all_found, F.expr("transform(found, f -> int(f & 16777215))")).otherwise(mixed)
-    return found.select("unit", ids.alias("ids"))
+    """``unit`` and its ``ids`` for distinct units."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(model)
+        for batch in batches:
+            ids = _as_lists(*lattice.encode(batch.column("unit").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("unit"), ids], ["unit", "ids"])
+
+    return units.select("unit").mapInArrow(run, "unit string, ids array<int>")
 
 
 def plain_spaces(text: Column) -> Column:
@@ -273,51 +321,50 @@ class UnitDictionary:
         hashes, sizes, ids = (np.frombuffer(g, kind) for g, kind in zip(gathered, (np.int64, np.int32, id_type), strict=True))
         return hashes, sizes, ids
 
-    def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of a text's units, their places in the dictionary, and whether they are in it."""
-        data = (" " + text.replace(SPACE, " ")).encode("utf-8", "replace")
+    def encode(self, texts: list[str | None], lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one row, and their number in each; units that are not here go through ``lattice``."""
+        data = [(" " + text.replace(SPACE, " ")).encode("utf-8", "replace") if text else b"" for text in texts]
+        edges = np.cumsum([0, *map(len, data)])
+        data = b"".join(data)
+        if not data:
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         codes = np.frombuffer(data, np.uint8)
-        starts = _unit_starts(codes)
-        hashes = span_hashes(codes, starts, np.diff(np.append(starts, len(codes)))).view(np.int64)
-        if not len(self.hashes):
-            return hashes, np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        units = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return hashes, units, self.hashes[units] == hashes
-
-    def encode(self, text: str | None, rare: dict[int, list[int]] | None = None) -> np.ndarray | None:
-        """The ids of a text, or None if it has units that are neither here nor in ``rare``."""
-        if not text:
-            return np.zeros(0, np.int32)
-        hashes, units, known = self.find(text)
+        starts = np.union1d(_unit_starts(codes), edges[:-1][np.diff(edges) > 0])
+        ends = np.append(starts[1:], len(codes))
+        hashes = span_hashes(codes, starts, ends - starts).view(np.int64)
+        known = np.zeros(len(hashes), bool)
+        sizes, froms = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        if len(self.hashes):
+            units = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            known = self.hashes[units] == hashes
+            sizes[known], froms[known] = self.sizes[units[known]], self.starts[units[known]]
+        rare_ids = np.zeros(0, np.int32)
+        if not known.all():
+            _, first, unit = np.unique(hashes[~known], return_index=True, return_inverse=True)
+            at = np.flatnonzero(~known)[first]
+            rare = [data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            rare_ids, n_ids = lattice.encode(rare)
+            sizes[~known], froms[~known] = n_ids[unit], (np.cumsum(n_ids) - n_ids)[unit]
+        totals = np.append(0, np.cumsum(sizes))
+        source = np.arange(totals[-1]) + np.repeat(froms - totals[:-1], sizes)
         if known.all():
-            sizes = self.sizes[units]
-            ends = np.cumsum(sizes)
-            return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[units] - (ends - sizes), sizes)]
-        if rare is None:
-            return None
-        return np.concatenate(
-            [
-                self.ids[self.starts[u] : self.starts[u] + self.sizes[u]] if here else np.array(rare[h], np.int32)
-                for h, u, here in zip(hashes.tolist(), units, known, strict=True)
-            ]
-        )
-
-
-def _as_lists(ids: list[np.ndarray | None]) -> pa.Array:
-    edges = np.cumsum([0, *(0 if i is None else len(i) for i in ids)]).astype(np.int32)
-    flat = np.concatenate([np.zeros(0, np.int32), *(i for i in ids if i is not None)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(edges), pa.array(flat), mask=pa.array([i is None for i in ids]))
-
-
-def _frequent(units: DataFrame, most: int) -> tuple[int, bool]:
-    """The count from which on there are at most ``most`` units, as a power of two, and whether any are rarer."""
+            ids = self.ids[source].astype(np.int32)
+        else:
+            here = np.repeat(known, sizes)
+            ids = np.empty(len(source), np.int32)
+            ids[here], ids[~here] = self.ids[source[here]], rare_ids[source[~here]]
+        return ids, np.diff(totals[np.searchsorted(starts, edges)])
+
+
+def _least_count(units: DataFrame, most: int) -> int:
+    """The count from which on there are at most ``most`` units, as a power of two."""
     power = F.floor(F.log2("count")).cast("int").alias("power")
     sizes = {r.power: r["count"] for r in units.groupBy(power).count().collect()}
     total, least = 0, max(sizes, default=0) + 1
     while least > 0 and total + sizes.get(least - 1, 0) <= most:
         least -= 1
         total += sizes.get(least, 0)
-    return 2**least, least > 0
+    return 2**least
 
 
 def encode(
@@ -330,8 +377,8 @@ def encode(
     """One row per document row: doc_id, text and its piece ``ids``.
 
     Null and empty texts have no ids. The ``dictionary_units`` most frequent
-    units go to the tasks as a dictionary of that size at most. Texts that hold
-    rarer ones are joined to those, which are too rare to crowd one task.
+    units go to the tasks as a dictionary of that size at most; rarer ones are
+    encoded where they stand, so no text moves, whatever the size of the corpus.
     Repeated rows stay; other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
@@ -341,52 +388,24 @@ def encode(
     units = texts.select(F.explode(F.split(_prepared(F.col("text")), UNIT_EDGES, -1)).alias("unit"))
     units.filter("unit != ''").groupBy("unit").count().write.parquet(f"{folder}/in-texts")
     units = spark.read.schema("unit string, count long").parquet(f"{folder}/in-texts")
-
-    def encoded(some: DataFrame, name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        encode_units(some.filter(F.length("unit") <= LONG_UNIT).select("unit"), model).write.parquet(path)
-        _long_units(some.filter(F.length("unit") > LONG_UNIT).select("unit"), model).write.mode("append").parquet(path)
-        return spark.read.schema("unit string, ids array<int>").parquet(path)
-
-    least, any_rare = _frequent(units, dictionary_units)
-    frequent = encoded(units.filter(F.col("count") >= least), "frequent")
-    # Sent once to each executor, where the functions below would carry a copy each.
+    encode_units(units.filter(F.col("count") >= _least_count(units, dictionary_units)), model).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.schema("unit string, ids array<int>").parquet(f"{folder}/frequent")
+    # Sent once to each executor, where the function below would carry a copy each.
     sent = spark.sparkContext.broadcast(UnitDictionary.parts(frequent, np.uint16 if model.size <= 1 << 16 else np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = UnitDictionary(*sent.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [known.encode(t) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, _as_lists(ids)], ["doc_id", "text", "ids"])
-
-    found = texts.mapInArrow(run, f"doc_id {id_type}, text string, ids array<int>")
-    if not any_rare:
-        return found
-
-    def rare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = UnitDictionary(*sent.value)
-        for batch in batches:
-            for text, key in zip(batch.column("text").to_pylist(), batch.column("text_key").to_pylist(), strict=True):
-                hashes, _, here = known.find(text)
-                rare = np.unique(hashes[~here])
-                yield pa.RecordBatch.from_arrays([pa.array([key] * len(rare), pa.string()), pa.array(rare)], ["text_key", "unit_hash"])
-
-    def run_with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = UnitDictionary(*sent.value)
+        known, lattice = UnitDictionary(*sent.value), Lattice(model)
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = known.encode(row["text"], {u["unit_hash"]: u["ids"] for u in row["rare"]})
-                one = pa.array([row["doc_id"]], batch.schema.field("doc_id").type), pa.array([row["text"]])
-                yield pa.RecordBatch.from_arrays([*one, _as_lists([ids])], ["doc_id", "text", "ids"])
-
-    left = found.filter("ids is null").select("doc_id", "text", F.sha2("text", 256).alias("text_key"))
-    rare = _hashed_units(encoded(units.filter(F.col("count") < least), "rare"))
-    in_text = left.select("text", "text_key").mapInArrow(rare_units, "text_key string, unit_hash long").distinct()
-    in_text = in_text.join(rare, "unit_hash").groupBy("text_key").agg(F.collect_list(F.struct("unit_hash", "ids")).alias("rare"))
-    joined = left.join(in_text, "text_key").select("doc_id", "text", "rare")
-    return found.filter("ids is not null").unionByName(joined.mapInArrow(run_with_rare, found.schema))
+            edges = np.cumsum(np.append(0, pc.fill_null(pc.binary_length(batch.column("text")), 0)))
+            at = 0
+            while at < batch.num_rows:
+                end = max(at + 1, int(np.searchsorted(edges, edges[at] + BYTES, "right")) - 1)
+                part = batch.slice(at, end - at)
+                ids = _as_lists(*known.encode(part.column("text").to_pylist(), lattice))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], ["doc_id", "text", "ids"])
+                at = end
+
+    return texts.mapInArrow(run, f"doc_id {id_type}, text string, ids array<int>")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

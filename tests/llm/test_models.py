@@ -32,6 +32,14 @@ def test_pieces_equal_the_library_and_decode(spark, piece_file, dictionary_units
         assert row.back == text
 
 
+def test_rare_units_are_encoded_without_moving_texts(spark, piece_file):
+    docs = spark.createDataFrame([(1, "a rare wordling"), (2, "a")], "doc_id long, text string")
+    encoded = pieces.encode(docs, pieces.load_model(piece_file), dictionary_units=1)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert encoded.count() == 2
+
+
 def test_probability_models_take_the_likeliest_path(spark):
     table = [("▁", 1, -4.0), ("a", 2, -3.0), ("b", 3, -3.5), ("ab", 4, -5.0), ("ba", 5, -4.5), ("▁a", 6, -5.5), ("aba", 7, -9.0)]
     model = pieces.PieceModel(table, [], 0, False, 8)
