@@ -9,6 +9,7 @@ import pytest
 from playlake.operators.ranking import with_places
 from playlake.plans import demand
 from playlake.plans.forecast import forecast_daily_peaks
+from playlake.plans.refined import player_count_history_from
 
 NAN = float("nan")
 
@@ -142,3 +143,15 @@ def test_short_series_and_odd_rows_have_no_forecast(spark, peaks):
     assert len(_forecasts(spark, one.head(27))) == 0
     got = _forecasts(spark, one, [(None, day, 1.0), (5, None, 1.0), (5, day, None)])
     assert len(got) == 14 and (got.forecast == 0).all()
+
+
+def test_histories_are_not_sent_whole_to_every_task(spark):
+    rows = [("a.zip", "1", f"players/{app}.csv", f"2020-01-0{app}", 1.0) for app in (1, 2)]
+    players = spark.createDataFrame(rows, "input string, timestamp string, member string, Time string, Playercount double")
+    apps = spark.createDataFrame(
+        [(1, "One", "game", 1, None, None)],
+        "key_number long, name string, type string, app_id long, release_date timestamp, usd_price float",
+    )
+    history = player_count_history_from(players, apps)
+    assert "ShuffledHashJoin" in history._jdf.queryExecution().executedPlan().toString()
+    assert [r.app_id for r in history.collect()] == [1]
