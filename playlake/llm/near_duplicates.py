@@ -8,7 +8,8 @@ every twenty still leaves a near copy, though it breaks a quarter of the
 shingles. In each bucket of equal sketches the most central text is compared
 with the others first, then the next few, so large groups of copies cost one
 comparison each. What is not in one class after that meets by its rare
-shingles, and no bucket is expanded into pairs.
+shingles: first a few texts of each class, then, where classes stay apart,
+all of them. No class is expanded into the pairs within it.
 """
 
 from __future__ import annotations
@@ -216,47 +217,67 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([row["text_key"]] * len(items), pa.binary()),
-                    pa.array([row["class"]] * len(items), pa.binary()),
                     pa.array(np.full(len(items), len(items), np.int32)),
                     pa.array(items.view(np.int64)),
                 ],
-                ["text_key", "class", "n_shingles", "shingle"],
+                ["text_key", "n_shingles", "shingle"],
             )
 
 
-def _pairs_by_rare_shingles(words: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of ``texts`` in different classes that can have ``SIMILARITY`` of their shingles in common.
+def _rare_shingles(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rare shingles of ``texts``: two with ``SIMILARITY`` of theirs in common share one of these.
 
     With shingles in order from the rarest on, two texts with a share s in
     common have one of the first (1 - s) of each. Texts that only have a short
     passage in common differ in their rare shingles, so they do not meet,
-    however many they are. At each shingle a few texts stand for a large
-    class, others at every shingle, so no class meets itself in full.
+    however many they are. ``place`` is a shingle's place in its text's order.
     """
-    items = words.join(texts, "text_key").mapInArrow(
-        _exploded, "text_key binary, class binary, n_shingles int, shingle long"
-    )
+    items = words.join(texts, "text_key").mapInArrow(_exploded, "text_key binary, n_shingles int, shingle long")
     shared = items.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    text, of_class = Window.partitionBy("text_key"), Window.partitionBy("shingle", "class")
+    text = Window.partitionBy("text_key")
     single = F.col("n_shingles") - F.count("*").over(text)
     first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILARITY) + 1
-    rare = (
+    return (
         items.join(shared, "shingle")
         .withColumn("place", single + F.row_number().over(text.orderBy("texts", "shingle")))
         .filter(F.col("place") <= first)
-        .withColumn("turn", F.row_number().over(of_class.orderBy(F.xxhash64("text_key", "shingle"), "text_key")))
-        .filter(F.col("turn") <= LEADERS)
-        .select("shingle", "text_key", "class", "n_shingles", "place")
+        .select("shingle", "text_key", "n_shingles", "place")
+    )
+
+
+def _pairs_by_rare_shingles(rare: DataFrame, every: bool) -> DataFrame:
+    """Pairs of texts in different classes that can have ``SIMILARITY`` of their shingles in common.
+
+    ``rare`` has the rare shingles with the class of their text. At each one a
+    few texts stand for a large class, others at every shingle. With ``every``
+    the pairs are those that this leaves out: all texts of a large class with
+    all of other classes. No class meets itself.
+    """
+    if every:
+        sizes = rare.groupBy("shingle", "class").agg(F.count("*").alias("size"))
+        large = sizes.filter(F.col("size") > LEADERS).select("shingle", "class")
+        met = large.join(sizes.select("shingle", F.col("class").alias("of")), "shingle").filter("class != of")
+        some, with_other = met.join(rare, ["shingle", "class"]), ["shingle", "of"]
+    else:
+        turn = F.row_number().over(
+            Window.partitionBy("shingle", "class").orderBy(F.xxhash64("text_key", "shingle"), "text_key")
+        )
+        some = rare = rare.withColumn("turn", turn).filter(F.col("turn") <= LEADERS)
+        with_other = ["shingle"]
+    other = rare.select(
+        "shingle",
+        F.col("class").alias("of"),
+        F.col("text_key").alias("other"),
+        F.col("n_shingles").alias("n_other"),
+        F.col("place").alias("place_there"),
     )
-    other = rare.toDF("shingle", "b", "of", "n_other", "place_there")
     # Before the first shingle that two texts share there is none in common, which bounds what can follow.
     at_most = 1 + F.least(F.col("n_shingles") - F.col("place"), F.col("n_other") - F.col("place_there"))
     needed = SIMILARITY / (1 + SIMILARITY) * (F.col("n_shingles") + F.col("n_other")) - 1e-6
     return (
-        rare.withColumnRenamed("text_key", "a")
-        .join(other, "shingle")
-        .filter(F.expr("a < b and class != of") & (at_most >= needed) & _of_similar_length("n_shingles", "n_other"))
-        .select("a", "b")
+        some.join(other, with_other)
+        .filter(F.expr("class != of") & (at_most >= needed) & _of_similar_length("n_shingles", "n_other"))
+        .select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b"))
         .distinct()
     )
 
@@ -289,7 +310,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     involved = members.select("text_key").distinct()
     words = save(texts.select("text_key", "words").join(involved, "text_key").dropDuplicates(["text_key"]), "words")
 
-    classes = tested = None
+    classes = tested = rare = None
 
     def with_class(df: DataFrame) -> DataFrame:
         if classes is None:
@@ -297,7 +318,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         df = df.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
         return df.withColumn("class", F.coalesce("component", "text_key")).drop("component")
 
-    for low, high in ((1, 1), (2, LEADERS), (LEADERS + 1, None)):
+    for low, high in ((1, 1), (2, LEADERS), (LEADERS + 1, None), (LEADERS + 1, None)):
         placed = with_class(members)
         if classes is not None:
             split = placed.filter(f"size > {low}").groupBy("bucket")
@@ -307,7 +328,10 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 break
             placed = placed.join(split, "bucket", "left_semi")
         if high is None:
-            pairs = _pairs_by_rare_shingles(words, placed.select("text_key", "class").distinct())
+            apart, every = placed.select("text_key", "class").distinct(), rare is not None
+            if rare is None:
+                rare = save(_rare_shingles(words, apart.select("text_key")), "rare")
+            pairs = _pairs_by_rare_shingles(rare.join(apart, "text_key"), every)
         else:
             pairs = _pairs_with_leaders(placed, with_class(leaders.filter(F.col("rank").between(low, high))))
         if tested is not None:

@@ -134,6 +134,18 @@ def test_missing_and_repeated_ids_keep_unrelated_texts(spark):
     assert classes.select("class").distinct().count() == len(texts)
 
 
+def test_every_text_of_a_large_class_meets_other_classes(spark):
+    many, other = [bytes([i]) for i in range(50)], [b"x", b"y"]
+    rows = [(7, key, 20, 1, b"many") for key in many] + [(7, key, 20, 1, b"other") for key in other]
+    rare = spark.createDataFrame(rows, "shingle long, text_key binary, n_shingles int, place int, class binary")
+    pairs = {
+        (bytes(r.a), bytes(r.b))
+        for every in (False, True)
+        for r in near_duplicates._pairs_by_rare_shingles(rare, every).collect()
+    }
+    assert pairs == {(a, b) for a in many for b in other}
+
+
 def test_large_buckets_are_ranked_from_few_texts(spark):
     texts = spark.range(20_000).selectExpr(
         "cast(cast(id as string) as binary) text_key", "9 n_shingles", "if(id % 2 = 0, array(1L, id + 9), array(1L)) sketches"
