@@ -9,7 +9,7 @@ import pytest
 from playlake.operators.ranking import with_places
 from playlake.plans import demand
 from playlake.plans.forecast import forecast_daily_peaks
-from playlake.plans.refined import player_count_history_from
+from playlake.plans.refined import player_count_history_from, price_history_from
 
 NAN = float("nan")
 
@@ -155,3 +155,15 @@ def test_histories_are_not_sent_whole_to_every_task(spark):
     history = player_count_history_from(players, apps)
     assert "ShuffledHashJoin" in history._jdf.queryExecution().executedPlan().toString()
     assert [r.app_id for r in history.collect()] == [1]
+
+
+def test_price_histories_are_not_sent_whole_to_every_task(spark):
+    rows = [("a.zip", "1", f"prices/{app}.csv", f"2020-01-0{app}", 2.0, 1.0, 50.0) for app in (1, 2)]
+    columns = "input string, timestamp string, member string, Date string, Initialprice double, Finalprice double, Discount double"
+    apps = spark.createDataFrame(
+        [(1, "One", "game", 1, None, None)],
+        "key_number long, name string, type string, app_id long, release_date timestamp, usd_price float",
+    )
+    history = price_history_from(spark.createDataFrame(rows, columns), apps)
+    assert "ShuffledHashJoin" in history._jdf.queryExecution().executedPlan().toString()
+    assert [(r.app_id, r.final_day_price) for r in history.collect()] == [(1, 1.0)]
