@@ -197,6 +197,13 @@ def _of_similar_length(a: str, b: str) -> Column:
     return F.least(a, b) + (SHINGLE - 1) >= SIMILARITY * (F.greatest(a, b) + (SHINGLE - 1))
 
 
+def _classes_apart(placed: DataFrame) -> DataFrame:
+    """The classes of each bucket that holds several: one row for each, however many texts it has there."""
+    held = placed.select("bucket", "class").distinct()
+    several = held.groupBy("bucket").agg(F.count("*").alias("classes")).filter("classes > 1")
+    return held.join(several, "bucket").select("bucket", "class")
+
+
 def _pairs_with_leaders(placed: DataFrame, leaders: DataFrame) -> DataFrame:
     """The leaders of each bucket with every text of it that is in another class."""
     leaders = leaders.select(
@@ -319,21 +326,23 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return df.withColumn("class", F.coalesce("component", "text_key")).drop("component")
 
     for low, high in ((1, 1), (2, LEADERS), (LEADERS + 1, None), (LEADERS + 1, None)):
-        placed = with_class(members)
-        if classes is not None:
-            split = placed.filter(f"size > {low}").groupBy("bucket")
-            split = split.agg(F.min("class").alias("first"), F.max("class").alias("last"))
-            split = save(split.filter("first != last").select("bucket"), "split")
-            if split.isEmpty():
-                break
-            placed = placed.join(split, "bucket", "left_semi")
-        if high is None:
-            apart, every = placed.select("text_key", "class").distinct(), rare is not None
-            if rare is None:
-                rare = save(_rare_shingles(words, apart.select("text_key")), "rare")
-            pairs = _pairs_by_rare_shingles(rare.join(apart, "text_key"), every)
+        if rare is None:
+            placed = with_class(members.filter(f"size > {low}"))
+            if classes is not None:
+                apart = save(_classes_apart(placed), "apart")
+                if apart.isEmpty():
+                    break
+        if high is not None:
+            leading = with_class(leaders.filter(F.col("rank").between(low, high)))
+            if classes is not None:
+                leading = leading.join(apart, ["bucket", "class"])
+            pairs = _pairs_with_leaders(placed, leading)
         else:
-            pairs = _pairs_with_leaders(placed, with_class(leaders.filter(F.col("rank").between(low, high))))
+            every = rare is not None
+            if rare is None:
+                whole = with_class(involved).join(apart.select("class").distinct(), "class")
+                rare = save(_rare_shingles(words, whole.select("text_key")), "rare")
+            pairs = _pairs_by_rare_shingles(with_class(rare), every)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = save(pairs, "pairs")

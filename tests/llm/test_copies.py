@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from playlake.llm import decontaminate, near_duplicates, repeats
+from playlake.llm.words import word_hashes
 
 
 def _words(rng, count):
@@ -146,6 +147,25 @@ def test_every_text_of_a_large_class_meets_other_classes(spark):
     assert pairs == {(a, b) for a in many for b in other}
 
 
+def test_a_class_meets_another_through_a_text_that_shares_no_bucket_with_it(spark, monkeypatch):
+    rng = random.Random(19)
+    base = _words(rng, 100)
+    linking = [*base[:10], *(f"linking{i}" for i in range(9)), *base[19:]]
+    other = [*linking[:30], *(f"other{i}" for i in range(6)), *linking[36:]]
+    texts = [" ".join(w) for w in (*([*base[:-1], f"copy{i}"] for i in range(5)), linking, other)]
+    buckets = dict.fromkeys(texts[:5], [1, 2]) | {texts[5]: [2], texts[6]: [1]}
+    placed = {word_hashes(t.encode()).tobytes(): np.array(b, np.uint64) for t, b in buckets.items()}
+    monkeypatch.setattr(near_duplicates, "sketches", lambda words: placed[words.tobytes()])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.find_classes(docs).collect()} == {0}
+
+
+def test_buckets_apart_have_one_row_for_each_class(spark):
+    rows = [(1, b"many", i) for i in range(500)] + [(1, b"other", 0), (2, b"many", 1), (2, b"many", 2), (3, b"other", 0)]
+    apart = near_duplicates._classes_apart(spark.createDataFrame(rows, "bucket long, class binary, text int"))
+    assert sorted((r["bucket"], bytes(r["class"])) for r in apart.collect()) == [(1, b"many"), (1, b"other")]
+
+
 def test_large_buckets_are_ranked_from_few_texts(spark):
     texts = spark.range(20_000).selectExpr(
         "cast(cast(id as string) as binary) text_key", "9 n_shingles", "if(id % 2 = 0, array(1L, id + 9), array(1L)) sketches"
