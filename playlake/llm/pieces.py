@@ -418,4 +418,5 @@ def decode(ids: Column, model: PieceModel) -> Column:
     # One constant that Spark splits once, where an array of as many literals would swell the plan.
     table = F.split(F.lit(",".join(spelled)), ",")
     text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), "")), "UTF-8")
-    return F.when(text.startswith(" "), F.substring(text, 2, 1 << 30)).otherwise(text)
+    # Named once: plans, which the session keeps for a while, spell the table out wherever it stands.
+    return F.regexp_replace(text, "^ ", "")

@@ -32,6 +32,14 @@ def test_pieces_equal_the_library_and_decode(spark, piece_file, dictionary_units
         assert row.back == text
 
 
+def test_plans_name_the_piece_table_once(spark, piece_file):
+    model = pieces.load_model(piece_file)
+    back = spark.createDataFrame([([],), (None,)], "ids array<int>").select(pieces.decode(F.col("ids"), model).alias("back"))
+    longest = max((piece for piece, _, _ in model.pieces), key=len).replace(pieces.SPACE, " ").encode().hex()
+    assert back._jdf.queryExecution().executedPlan().toString().count(longest) == 1
+    assert [r.back for r in back.collect()] == ["", None]
+
+
 def test_rare_units_are_encoded_without_moving_texts(spark, piece_file):
     docs = spark.createDataFrame([(1, "a rare wordling"), (2, "a")], "doc_id long, text string")
     encoded = pieces.encode(docs, pieces.load_model(piece_file), dictionary_units=1)
