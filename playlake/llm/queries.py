@@ -117,7 +117,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and the digest of what stays."""
+    """How much of every document repeats elsewhere, the digest of what stays, and the words in shared passages."""
     cut = repeats.remove_repeats(_table(spark, root, "documents"))
     return cut.select(
         "doc_id",
@@ -125,6 +125,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.aggregate("shared", F.lit(0).cast("long"), lambda n, s: n + s["finish"] - s["start"]).alias("n_shared_words"),
     )
 
 

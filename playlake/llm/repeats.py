@@ -9,13 +9,17 @@ those regions tells which of their windows are equal. It is built in two
 stages: suffixes smaller than their successors are sorted directly, the others
 are induced from them by scans over the buckets of first bytes; windows repeat
 where neighbours in it have a common prefix of the full length.
+
+Passages that texts share are told by their words, since even long ones may
+have fewer bytes. They are found by anchors too, over the hashes of the words,
+and their windows are then counted over all texts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from playlake.lake import work_folder
-from playlake.llm.words import mix
+from playlake.llm.words import mix, shingles, word_hashes
 
 # Workers run these functions: ship them by value, so workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 400
 ANCHOR = 128
+#: Words from which on a passage that another text also holds is reported.
+PASSAGE = 50
 SLICE = 1 << 20
 CHUNK = 1 << 19
 LARGE_GROUP = 20_000
@@ -45,16 +51,16 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def regions(data: bytes, length: int = LENGTH, anchor: int = ANCHOR) -> list[tuple[int, int, int]]:
-    """(anchor hash, first window, window count) of each region; every window of ``length`` bytes lies in one.
+def regions(text: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> list[tuple[int, int, int]]:
+    """(anchor hash, first window, window count) of each region; every window of ``length`` items lies in one.
 
-    Long texts are read in overlapping slices, which may cut a region in two.
+    The items of a text are its bytes or the hashes of its words. Long texts are read in overlapping slices, which may cut a region in two.
     """
     found = []
     step = SLICE - length
-    up, down = (_powers(b, min(len(data), SLICE) + 1) for b in (_BASE, _INVERSE))
-    for offset in range(0, max(len(data) - length + 1, 0), step):
-        codes = np.frombuffer(data[offset : offset + step + length - 1], dtype=np.uint8)
+    up, down = (_powers(b, min(len(text), SLICE) + 1) for b in (_BASE, _INVERSE))
+    for offset in range(0, max(len(text) - length + 1, 0), step):
+        codes = text[offset : offset + step + length - 1]
         n_windows = len(codes) - length + 1
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * down[: len(codes)])))
         hashes = mix((sums[anchor:] - sums[:-anchor]) * up[: len(codes) - anchor + 1])
@@ -160,13 +166,72 @@ _REGION = pa.schema(
     [("anchor", pa.int64()), ("region", pa.binary()), ("text_key", pa.binary()), ("first", pa.int64()), ("n", pa.int64())]
 )
 _SPAN = pa.schema([("text_key", pa.binary()), ("first", pa.int64()), ("last", pa.int64())])
+_ANCHORS = pa.schema([("text_key", pa.binary()), ("anchors", pa.list_(pa.int64()))])
+_WINDOWS = pa.schema([("text_key", pa.binary()), ("first", pa.int64()), ("windows", pa.list_(pa.int64()))])
+
+
+def _merged(runs: Iterable[tuple[int, int]], length: int) -> list[dict]:
+    """What windows of ``length`` cover, given ordered runs of them (first, and one past the last)."""
+    spans: list[dict] = []
+    for first, last in runs:
+        if spans and first <= spans[-1]["finish"]:
+            spans[-1]["finish"] = max(spans[-1]["finish"], last - 1 + length)
+        else:
+            spans.append({"start": first, "finish": last - 1 + length})
+    return spans
+
+
+def _in_several_texts(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that different texts have."""
+    text = F.xxhash64("text_key")
+    return rows.groupBy(key).agg(F.min(text).alias("a"), F.max(text).alias("b")).filter("a < b").select(key)
+
+
+def shared_windows(texts: DataFrame, save: Callable[[DataFrame, str], DataFrame], length: int = PASSAGE) -> DataFrame:
+    """text_key and place (``at``, in words) of each window of ``length`` words that a different text also has.
+
+    ``texts`` has text_key and text, ``save`` writes a table and reads it back.
+    """
+    anchor = max(1, length * ANCHOR // LENGTH)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            different = dict(zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
+            cuts = ((key, regions(word_hashes(data.as_py()), length, anchor)) for key, data in different.items())
+            yield _table([(key, list({a for a, _, _ in found})) for key, found in cuts], _ANCHORS)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            different = dict(zip(batch.column(0).to_pylist(), zip(batch.column(1), batch.column(2), strict=True), strict=True))
+            for key, (data, anchors) in different.items():
+                words, wanted = word_hashes(data.as_py()), set(anchors.as_py())
+                hashes = shingles(words, length).view(np.int64)
+                found = regions(words, length, anchor)
+                yield _table([(key, at, hashes[at : at + n]) for a, at, n in found if a in wanted], _WINDOWS)
+
+    data = texts.filter(F.octet_length("text") >= 2 * length - 1).select("text_key", F.col("text").cast("binary").alias("data"))
+    found = save(data.mapInArrow(find, "text_key binary, anchors array<long>"), "word_anchors")
+    found = found.select("text_key", F.explode("anchors").alias("anchor"))
+    wanted = (
+        found.join(_in_several_texts(found, "anchor"), "anchor", "left_semi")
+        .groupBy("text_key")
+        .agg(F.collect_set("anchor").alias("anchors"))
+    )
+    runs = data.join(wanted, "text_key").mapInArrow(cut, "text_key binary, first long, windows array<long>")
+    windows = save(runs, "word_windows").select("text_key", "first", F.posexplode("windows").alias("nth", "window"))
+    windows = windows.select("text_key", (F.col("first") + F.col("nth")).alias("at"), "window")
+    return windows.join(_in_several_texts(windows, "window"), "window", "left_semi").select("text_key", "at")
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, passage: int = PASSAGE
 ) -> DataFrame:
     """One row per document row: doc_id, n_bytes, ``spans`` removed (start and end in bytes) and the ``kept`` bytes.
 
+    ``shared`` are the passages of ``passage`` words or more that another
+    document also holds (start and end in words). They are only reported: what
+    is removed depends on ``length`` alone.
+
     Every byte covered by a string of ``length`` bytes that also starts
     anywhere else, in the same text or another, is removed; overlapping
     occurrences count, and copies of a text repeat each other. Null texts are
@@ -193,7 +258,7 @@ def remove_repeats(
                 seen.add(key)
                 rows = [
                     (a, hashlib.md5(data[at : at + n + length - 1]).digest(), key, at, n)
-                    for a, at, n in regions(data, length, anchor)
+                    for a, at, n in regions(np.frombuffer(data, np.uint8), length, anchor)
                 ]
                 if rows:
                     yield _table(rows, _REGION)
@@ -270,11 +335,13 @@ def remove_repeats(
     large = large.mapInArrow(windows, "text_key binary, first long, digest binary")
     twice = large.groupBy("digest").count().filter("count > 1")
     singly = large.join(twice, "digest").select("text_key", "first", (F.col("first") + 1).alias("last"))
-    copies = (
+    copied = (
         texts.groupBy("text_key")
         .agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size"))
         .filter(F.col("copies") > 1)
-        .filter(F.col("size") >= length)
+    )
+    copies = (
+        copied.filter(F.col("size") >= length)
         .select("text_key", F.lit(0).cast("long").alias("first"), (F.col("size") - length + 1).cast("long").alias("last"))
     )
     whole = found.filter("alike > 1").select("text_key", "first", (F.col("first") + F.col("n")).alias("last"))
@@ -285,35 +352,43 @@ def remove_repeats(
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeats"))
     )
+    # Copies of a text share all of it, which a missing place stands for.
+    shared = (
+        shared_windows(texts, save, passage)
+        .unionByName(copied.select("text_key", F.lit(None).cast("long").alias("at")))
+        .groupBy("text_key")
+        .agg(F.collect_set("at").alias("places"), F.bool_or(F.col("at").isNull()).alias("copied"))
+    )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("finish", pa.int64())]))
         for batch in batches:
-            spans, kept = [], []
-            for data, repeats in zip(batch.column("data").to_pylist(), batch.column("repeats").to_pylist(), strict=True):
-                merged: list[dict] = []
-                for r in repeats or []:
-                    if merged and r["first"] <= merged[-1]["finish"]:
-                        merged[-1]["finish"] = max(merged[-1]["finish"], r["last"] - 1 + length)
-                    else:
-                        merged.append({"start": r["first"], "finish": r["last"] - 1 + length})
+            spans, kept, passages = [], [], []
+            for data, repeats, places, copied in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+                merged = _merged(((r["first"], r["last"]) for r in repeats or []), length)
                 edges = [0, *[x for m in merged for x in (m["start"], m["finish"])], len(data)]
                 spans.append(merged)
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                if copied:
+                    n_windows = len(data.split()) - passage + 1
+                    passages.append(_merged([(0, n_windows)] if n_windows > 0 else [], passage))
+                else:
+                    passages.append(_merged(((at, at + 1) for at in sorted(places or [])), passage))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array([len(d) for d in batch.column("data").to_pylist()], pa.int64()),
                     pa.array(spans, span),
                     pa.array(kept, pa.binary()),
+                    pa.array(passages, span),
                 ],
-                ["doc_id", "n_bytes", "spans", "kept"],
+                ["doc_id", "n_bytes", "spans", "kept", "shared"],
             )
 
+    span_type = "array<struct<start:bigint,finish:bigint>>"
     return (
         texts.join(removed, "text_key", "left")
-        .select("doc_id", F.col("text").cast("binary").alias("data"), "repeats")
-        .mapInArrow(
-            cut_out, f"doc_id {id_type}, n_bytes long, spans array<struct<start:bigint,finish:bigint>>, kept binary"
-        )
+        .join(shared, "text_key", "left")
+        .select("doc_id", F.col("text").cast("binary").alias("data"), "repeats", "places", "copied")
+        .mapInArrow(cut_out, f"doc_id {id_type}, n_bytes long, spans {span_type}, kept binary, shared {span_type}")
     )

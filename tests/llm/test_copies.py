@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from playlake.llm import decontaminate, near_duplicates, repeats
+from playlake.llm import decontaminate, near_duplicates, queries, repeats
 from playlake.llm.words import word_hashes
 
 
@@ -48,6 +48,30 @@ def test_repeats_match_brute_force(spark, monkeypatch, large_group):
     assert repeats.remove_repeats(docs.limit(0), length=length).count() == 0
 
 
+def test_passages_shared_with_another_document_match_brute_force(spark, tmp_path):
+    rng = random.Random(23)
+    passages = [" ".join(_words(rng, n)) for n in (49, 50, 55, 70)]
+    twice = " ".join(_words(rng, 60))
+    copy = " ".join(rng.choices("ab", k=52))
+    texts = [None, "", "short", "short", f"{twice} {twice}", copy, copy, " ".join(_words(rng, 300))]
+    for i in range(16):
+        inner = passages[i % 4].replace(" ", "\n " if i % 3 else " ")
+        texts.append(f"{' '.join(_words(rng, rng.randint(0, 90)))} {inner} {' '.join(_words(rng, rng.randint(0, 90)))}")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    words = [(t or "").split() for t in texts]
+    holders = Counter(x for w in words for x in {tuple(w[i : i + 50]) for i in range(len(w) - 49)})
+    found = {r.doc_id: r for r in queries.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+    for doc_id, w in enumerate(words):
+        shared = {j for i in range(len(w) - 49) if holders[tuple(w[i : i + 50])] > 1 for j in range(i, i + 50)}
+        assert found[doc_id].n_shared_words == len(shared)
+    # A passage of 55 short words has fewer bytes than a string that is removed.
+    assert len(passages[2]) < repeats.LENGTH
+    assert found[10].n_shared_words >= 55
+    assert found[10].n_removed == 0
+
+
 def _paired(a, b):
     """The length of the longest common subsequence, by the full table."""
     row = [0] * (len(b) + 1)
